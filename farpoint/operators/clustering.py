@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farpoint.functions.vectors import squared_distance
 
 ALGORITHMS = ("kmeans", "bisecting_kmeans", "gaussian_mixture")
 
@@ -48,12 +47,25 @@ def centroid_table(spark: SparkSession, model, k: int) -> DataFrame:
     return spark.createDataFrame(rows, CENTROID_SCHEMA)
 
 
-def nearest(features: Column, centre_list: list[list[float]], d: int) -> tuple[Column, Column]:
-    """(index, distance) of the exactly nearest centre; ties go to the lower index.
+def squared_distances(features: Column, centre_list: list[list[float]]) -> Column:
+    """Array of squared distances from ``features`` (array<double>) to each centre.
 
-    Centres are model-sized and inlined as literals, so assignment needs no join.
+    The centres are model-sized and travel as one array literal; the per-centre sum
+    is a higher-order function, so the plan stays the same size whatever k and d
+    are and a new set of centres needs no new code generation.
     """
-    xs = [features.getItem(i) for i in range(d)]
-    sq = F.array(*[squared_distance(xs, [F.lit(float(v)) for v in c]) for c in centre_list])
-    best = F.array_min(sq)
-    return (F.array_position(sq, best) - 1).cast("int"), F.sqrt(best)
+    centres_lit = F.lit([[float(v) for v in c] for c in centre_list])
+    return F.transform(
+        centres_lit,
+        lambda c: F.aggregate(F.zip_with(features, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v),
+    )
+
+
+def with_nearest(df: DataFrame, features: Column, centre_list: list[list[float]],
+                 prediction: str = "prediction", dist: str = "dist") -> DataFrame:
+    """Adds the index of the exactly nearest centre (ties to the lower index) and the distance."""
+    staged = df.withColumn("_sq", squared_distances(features, centre_list))
+    best = F.array_min("_sq")
+    return staged.withColumn(prediction, (F.array_position("_sq", best) - 1).cast("int")).withColumn(
+        dist, F.sqrt(best)
+    ).drop("_sq")

@@ -152,3 +152,16 @@ def onehot_blocks(df: DataFrame, columns, vocab: Vocabulary, unseen_slot: bool =
 def unseen_count(columns, vocab: Vocabulary) -> Column:
     terms = [F.when(F.col(c).isin(vocab.labels[c]), F.lit(0)).otherwise(F.lit(1)) for c in columns]
     return reduce(lambda a, b: a + b, terms).cast("int")
+
+
+def array_columns(df: DataFrame, column: str, dim: int, prefix: str = "x") -> tuple[DataFrame, tuple[str, ...]]:
+    """Spread a fixed-length numeric array column into ``dim`` double columns.
+
+    Rows whose array is NULL, has another length or holds a NULL element are left
+    out, so the result can feed a numeric ``FeatureSpec`` directly.
+    """
+    names = tuple(f"{prefix}{i}" for i in range(dim))
+    arr = F.col(column)
+    sized = df.where(arr.isNotNull() & (F.size(arr) == dim))
+    spread_out = sized.select("*", *[arr.getItem(i).cast("double").alias(n) for i, n in enumerate(names)])
+    return complete(spread_out, names), names

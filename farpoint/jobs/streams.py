@@ -51,10 +51,12 @@ def stream_ingest_lines(spark: SparkSession, folder: str, out: str | None = None
     return valid.unionByName(bad)
 
 
-def stream_dedup_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_dedup_records(spark: SparkSession, folder: str, out: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
     """One row per conn_id, whenever its copies arrive (state keyed by id)."""
     out = out or run_folder(spark, "stream_dedup_records")
-    stream = table_stream(spark, _path(folder, "conn_train")).dropDuplicates(["conn_id"])
+    stream = table_stream(spark, _path(folder, "conn_train"), max_files_per_trigger=files_per_batch)
+    stream = stream.dropDuplicates(["conn_id"])
     run_until_done(stream, f"{out}/checkpoint", batch_writer(f"{out}/records"))
     return read_batches(spark, f"{out}/records", _schema_of(stream)).drop("batch")
 
@@ -70,11 +72,12 @@ def stream_flag_anomalies(spark: SparkSession, folder: str, out: str | None = No
     return read_batches(spark, f"{out}/table", _schema_of(flagged)).drop("batch")
 
 
-def stream_anomaly_counts(spark: SparkSession, folder: str, out: str | None = None, lateness: str = LATENESS) -> DataFrame:
+def stream_anomaly_counts(spark: SparkSession, folder: str, out: str | None = None, lateness: str = LATENESS,
+                          files_per_batch: int | None = None) -> DataFrame:
     """Hourly scored and flagged held-out rows; rows up to ``lateness`` late still count."""
     out = out or run_folder(spark, "stream_anomaly_counts")
     model = fit_threshold_model(read_table(spark, folder, "conn_train"))
-    scored = model.score(table_stream(spark, _path(folder, "conn_test")))
+    scored = model.score(table_stream(spark, _path(folder, "conn_test"), max_files_per_trigger=files_per_batch))
     counts = (
         scored.withWatermark("start_ts", lateness)
         .groupBy(F.window("start_ts", "1 hour").alias("w"))
@@ -86,10 +89,12 @@ def stream_anomaly_counts(spark: SparkSession, folder: str, out: str | None = No
     return latest_per_key(updates, ["window_start"])
 
 
-def windowed_traffic_counts(spark: SparkSession, folder: str, out: str | None = None, lateness: str = LATENESS) -> DataFrame:
+def windowed_traffic_counts(spark: SparkSession, folder: str, out: str | None = None, lateness: str = LATENESS,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Hourly connections, attacks and bytes per service; each conn_id counted once."""
     out = out or run_folder(spark, "windowed_traffic_counts")
-    stream = table_stream(spark, _path(folder, "conn_train")).withWatermark("start_ts", lateness)
+    stream = table_stream(spark, _path(folder, "conn_train"), max_files_per_trigger=files_per_batch)
+    stream = stream.withWatermark("start_ts", lateness)
     # Copies share conn_id and start_ts, so deduplicating on both lets the state expire.
     once = stream.dropDuplicates(["conn_id", "start_ts"])
     bytes_ = F.coalesce(F.col("src_bytes").cast("long"), F.lit(0)) + F.coalesce(F.col("dst_bytes").cast("long"), F.lit(0))

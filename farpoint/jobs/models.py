@@ -11,7 +11,7 @@ from farpoint.operators.quality import dataset_size
 from farpoint.plans import detection as D
 from farpoint.plans import recipes as R
 from farpoint.session import collect_small, read_table, run_folder
-from farpoint.sources.sinks import write_report, write_result
+from farpoint.sources.sinks import new_attempt, write_report, write_result
 
 TEST_ID = ["conn_id"]
 
@@ -121,14 +121,16 @@ def _run(spark: SparkSession, folder: str, name: str, k: int, seed: int, fractio
     counts = dataset_size(train, fraction).collect()[0]
     feats = R.prepare(train, rec.spec)
     result = R.run(feats, rec, k, seed)
-    write_result(spark, f"{out}/results", name, k, result.score, result.n_nonempty, result.duration_s, result.finished_at)
-    write_report(spark, f"{out}/reports", out, name, k, result.score, result.duration_s, result.finished_at)
+    attempt = new_attempt()
+    write_result(spark, f"{out}/results", name, k, result.score, result.n_nonempty, result.duration_s,
+                 result.finished_at, attempt)
+    write_report(spark, f"{out}/reports", out, name, k, result.score, result.duration_s, result.finished_at, attempt)
     spark.createDataFrame([(counts.sampled, counts.total, feats.skipped)], "sampled long, total long, skipped long") \
-        .write.mode("overwrite").parquet(f"{out}/counts")
+        .write.parquet(f"{out}/counts")
     if with_detection:
         test = read_table(spark, folder, "conn_test")
         detector = D.Detector(result.fitted, collect_small(result.profile))
-        D.write_anomalies(detector.score(test).where("anomaly = 1"), test.columns, f"{out}/anomalies", "overwrite")
+        D.write_anomalies(detector.score(test).where("anomaly = 1"), test.columns, f"{out}/anomalies")
     feats.release()
     return result.profile
 
@@ -155,7 +157,7 @@ def gmm_onehot_scaled_run(spark: SparkSession, folder: str, k: int = 20, seed: i
 
 
 def detect_anomalies(spark: SparkSession, folder: str, recipe: str = "kmeans_simple", k: int = 20, seed: int = 1,
-                     out: str | None = None, mode: str = "overwrite") -> DataFrame:
+                     out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Held-out rows farther from their assigned centre than any training row of that cluster.
 
     The flagged rows are written once as a table in the run folder and as JSON lines;

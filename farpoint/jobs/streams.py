@@ -17,7 +17,7 @@ from farpoint.schema import RECORD_COLUMNS, TABLE_COLUMNS
 from farpoint.session import read_table, run_folder
 from farpoint.sources import csv_lines as C
 from farpoint.sources.reports import parse_reports
-from farpoint.streaming.runtime import batch_writer, latest_per_key, read_batches, run_until_done, table_stream
+from farpoint.streaming.runtime import read_files, read_latest, run_updates, table_stream, to_files
 
 LATENESS = "3 days"
 
@@ -31,23 +31,20 @@ def _schema_of(df: DataFrame) -> T.StructType:
 
 
 def stream_ingest_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Parse CSV lines as they land: valid records to the connections table, the rest to quarantine."""
+    """Parse CSV lines as they land: valid records to the connections table, the rest to quarantine.
+
+    Two queries share the source, each with its own progress; quarantined rows keep
+    the raw line text.
+    """
     out = out or run_folder(spark, "stream_ingest_lines")
-    lines = table_stream(spark, _path(folder, "conn_lines"))
-    keep = ("line_id", "file_name", "line_no")
-    typed = C.records(C.parse_lines(lines.withColumn("_raw", F.col("line")), keep=keep + ("_raw",)), keep=keep + ("_raw",))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.where("valid").drop("_raw").write.mode("overwrite").parquet(f"{out}/connections/batch={batch_id}")
-        batch.where("NOT valid").withColumnRenamed("_raw", "line").write.mode("overwrite").parquet(
-            f"{out}/quarantine/batch={batch_id}")
-        batch.unpersist()
-
-    run_until_done(typed, f"{out}/checkpoint", write)
+    keep = ("line_id", "file_name", "line_no", "_raw")
+    lines = table_stream(spark, _path(folder, "conn_lines")).withColumn("_raw", F.col("line"))
+    typed = C.records(C.parse_lines(lines, keep=keep), keep=keep)
+    to_files(typed.where("valid").drop("_raw"), f"{out}/connections", f"{out}/checkpoint/connections")
+    to_files(typed.where("NOT valid").withColumnRenamed("_raw", "line"), f"{out}/quarantine", f"{out}/checkpoint/quarantine")
     schema = _schema_of(typed.drop("_raw"))
-    valid = read_batches(spark, f"{out}/connections", schema).drop("batch")
-    bad = read_batches(spark, f"{out}/quarantine", schema).drop("batch")
+    valid = read_files(spark, f"{out}/connections", schema)
+    bad = read_files(spark, f"{out}/quarantine", schema)
     return valid.unionByName(bad)
 
 
@@ -57,8 +54,8 @@ def stream_dedup_records(spark: SparkSession, folder: str, out: str | None = Non
     out = out or run_folder(spark, "stream_dedup_records")
     stream = table_stream(spark, _path(folder, "conn_train"), max_files_per_trigger=files_per_batch)
     stream = stream.dropDuplicates(["conn_id"])
-    run_until_done(stream, f"{out}/checkpoint", batch_writer(f"{out}/records"))
-    return read_batches(spark, f"{out}/records", _schema_of(stream)).drop("batch")
+    to_files(stream, f"{out}/records", f"{out}/checkpoint")
+    return read_files(spark, f"{out}/records", _schema_of(stream))
 
 
 def stream_flag_anomalies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -67,9 +64,8 @@ def stream_flag_anomalies(spark: SparkSession, folder: str, out: str | None = No
     model = fit_threshold_model(read_table(spark, folder, "conn_train"))
     scored = model.score(table_stream(spark, _path(folder, "conn_test")))
     flagged = scored.where(F.col("anomaly") == 1).select("conn_id", "prediction", "dist", "threshold")
-    writer = batch_writer(f"{out}/table", extra={f"json:{out}/json": lambda b: b})
-    run_until_done(flagged, f"{out}/checkpoint", writer)
-    return read_batches(spark, f"{out}/table", _schema_of(flagged)).drop("batch")
+    to_files(flagged, f"{out}/anomalies", f"{out}/checkpoint", fmt="json")
+    return read_files(spark, f"{out}/anomalies", _schema_of(flagged), fmt="json")
 
 
 def stream_anomaly_counts(spark: SparkSession, folder: str, out: str | None = None, lateness: str = LATENESS,
@@ -84,9 +80,8 @@ def stream_anomaly_counts(spark: SparkSession, folder: str, out: str | None = No
         .agg(F.count(F.lit(1)).alias("n_scored"), F.sum("anomaly").cast("long").alias("n_anomalies"))
         .select(F.col("w.start").alias("window_start"), "n_scored", "n_anomalies")
     )
-    run_until_done(counts, f"{out}/checkpoint", batch_writer(f"{out}/updates"), output_mode="update")
-    updates = read_batches(spark, f"{out}/updates", _schema_of(counts))
-    return latest_per_key(updates, ["window_start"])
+    run_updates(counts, f"{out}/updates", f"{out}/checkpoint")
+    return read_latest(spark, f"{out}/updates", _schema_of(counts), ["window_start"])
 
 
 def windowed_traffic_counts(spark: SparkSession, folder: str, out: str | None = None, lateness: str = LATENESS,
@@ -107,9 +102,8 @@ def windowed_traffic_counts(spark: SparkSession, folder: str, out: str | None =
         )
         .select(F.col("w.start").alias("window_start"), "service", "n_conn", "n_attack", "bytes")
     )
-    run_until_done(counts, f"{out}/checkpoint", batch_writer(f"{out}/updates"), output_mode="update")
-    updates = read_batches(spark, f"{out}/updates", _schema_of(counts))
-    return latest_per_key(updates, ["window_start", "service"])
+    run_updates(counts, f"{out}/updates", f"{out}/checkpoint")
+    return read_latest(spark, f"{out}/updates", _schema_of(counts), ["window_start", "service"])
 
 
 def stream_run_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -117,8 +111,8 @@ def stream_run_reports(spark: SparkSession, folder: str, out: str | None = None)
     out = out or run_folder(spark, "stream_run_reports")
     reports = table_stream(spark, _path(folder, "run_reports")).dropDuplicates(["report_id"])
     parsed = parse_reports(reports)
-    run_until_done(parsed, f"{out}/checkpoint", batch_writer(f"{out}/results"))
-    return read_batches(spark, f"{out}/results", _schema_of(parsed)).drop("batch")
+    to_files(parsed, f"{out}/results", f"{out}/checkpoint")
+    return read_files(spark, f"{out}/results", _schema_of(parsed))
 
 
 def merge_records_by_id(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -77,7 +77,8 @@ def service_traffic(df: DataFrame) -> DataFrame:
         F.avg(F.col("src_bytes").cast("double")).alias("mean_src_bytes"),
         F.avg(F.col("dst_bytes").cast("double")).alias("mean_dst_bytes"),
         F.count("label").alias("n_labelled"),
-        (F.sum(F.when(is_attack("label"), 1).otherwise(0)) / F.count("label")).alias("attack_share"),
+        F.when(F.count("label") > 0, F.sum(F.when(is_attack("label"), 1).otherwise(0)) / F.count("label"))
+        .alias("attack_share"),
     )
 
 

@@ -67,9 +67,19 @@ def detect(train: DataFrame, test: DataFrame, rec: Recipe, k: int = 20, seed: in
     detector = fit_detector(features, rec, k, seed)
     scored = detector.score(test)
     anomalies = scored.where(F.col("anomaly") == 1)
-    n_test = test.count()
-    n_scored = known_categories(test, features.spec, features.vocab).count()
-    return Detection(detector, anomalies, n_test - n_scored)
+    return Detection(detector, anomalies, unscorable(test, features))
+
+
+def unscorable(df: DataFrame, features: PreparedFeatures) -> int:
+    """Rows of ``df`` with a NULL feature or an unseen category, counted in one pass."""
+    cond = None
+    for c in features.spec.input_columns:
+        term = F.col(c).isNotNull()
+        if c in features.spec.categorical:
+            term = term & F.col(c).isin(features.vocab.labels[c])
+        cond = term if cond is None else cond & term
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(cond, 1).otherwise(0)).alias("good")).collect()[0]
+    return int(row.n) - int(row.good or 0)
 
 
 def anomaly_output(anomalies: DataFrame, input_columns: list[str]) -> DataFrame:
@@ -83,9 +93,12 @@ def write_anomalies(anomalies: DataFrame, input_columns: list[str], path: str, m
 
 
 def save_detector(detector: Detector, folder: str) -> None:
-    """Write the feature stages with the model, and the profile table, below ``folder``."""
-    detector.fitted.pipeline().write().overwrite().save(f"{folder}/model")
-    detector.profile_df.write.mode("overwrite").parquet(f"{folder}/profile")
+    """Write the feature stages with the model, and the profile table, below ``folder``.
+
+    Fails when ``folder`` already holds a saved detector; save a new version to a new folder.
+    """
+    detector.fitted.pipeline().write().save(f"{folder}/model")
+    detector.profile_df.write.mode("errorifexists").parquet(f"{folder}/profile")
 
 
 @dataclass

@@ -1,13 +1,15 @@
 """Keyed upserts without a table format: merge-on-read over numbered batches.
 
-Every merged batch is written to ``<root>/batch=<n>``; the table is, per key, the row
-of the highest batch number.  A merge therefore costs the size of the batch, not of
-the table, and rerunning a batch rewrites exactly its own folder, which changes
-nothing.  Reading resolves keys with one shuffle on the key.
+Every merged batch is written to ``<root>/batch=<n>/attempt=<id>``; the table is, per
+key, the row of the highest batch number.  A merge therefore costs the size of the
+batch, not of the table; nothing is ever deleted, and rerunning a batch adds an
+identical attempt, which changes nothing.  Reading resolves keys with one shuffle on
+the key.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,11 +32,11 @@ def daily_batches(sources: Sequence[DataFrame], ts_col: str) -> Iterator[tuple[i
 
 def merge_batch(batch: DataFrame, root: str, number: int) -> None:
     """Merge ``batch`` as batch ``number``: new keys are inserted, existing keys replaced."""
-    batch.write.mode("overwrite").parquet(f"{root}/batch={number}")
+    batch.write.mode("errorifexists").parquet(f"{root}/batch={number}/attempt={uuid.uuid4().hex}")
 
 
 def read_merged(spark: SparkSession, root: str, key: Sequence[str]) -> DataFrame:
     """The keyed table: for every key, its row from the newest batch."""
     df = spark.read.parquet(root)
-    newest = Window.partitionBy(*key).orderBy(F.col("batch").desc())
-    return df.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch")
+    newest = Window.partitionBy(*key).orderBy(F.col("batch").desc(), F.col("attempt").desc())
+    return df.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch", "attempt")

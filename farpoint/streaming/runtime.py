@@ -1,14 +1,17 @@
-"""Stream plumbing: read a Parquet table as a stream, write batches idempotently.
-
-Progress lives in the query's checkpoint folder.  Sinks write every micro-batch to
-its own ``batch=<id>`` folder with overwrite, so a batch replayed after a restart
-replaces exactly its own output: no input is lost and nothing is written twice.
+"""Stream plumbing: read a Parquet table as a stream, write it exactly once.
+
+Progress lives in the query's checkpoint folder.  Append-mode streams use Spark's
+file sink, whose commit log makes every micro-batch visible exactly once.
+Update-mode aggregations go through ``foreachBatch`` into an append-only table of
+updates tagged with the batch id; readers keep the newest update per key, so a batch
+replayed after a restart (same input, same updates) changes nothing.  Nothing is
+ever deleted.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,49 +34,58 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(file_glob(path))
 
 
-def batch_writer(root: str, fmt: str = "parquet", extra: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
-    """A ``foreachBatch`` function writing batch ``id`` to ``<root>/batch=<id>`` (and extra sinks)."""
+def to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> None:
+    """Append a stream to files at ``path`` exactly once; stop when the input is drained."""
+    query = (
+        stream.writeStream.format(fmt).outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(path)
+    )
+    query.awaitTermination()
+
+
+def read_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """What a file sink committed at ``path``; empty when the stream delivered nothing."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def updates_writer(root: str):
+    """A ``foreachBatch`` function appending each batch's updates, tagged with the batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if extra:
-            batch = batch.persist()
-        batch.write.mode("overwrite").format(fmt).save(f"{root}/batch={batch_id}")
-        for name, shape in (extra or {}).items():
-            fmt_name, _, sub = name.partition(":")
-            shape(batch).write.mode("overwrite").format(fmt_name).save(f"{sub}/batch={batch_id}")
-        if extra:
-            batch.unpersist()
+        tagged = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        tagged.write.mode("errorifexists").parquet(f"{root}/attempt={uuid.uuid4().hex}")
 
     return write
 
 
-def run_until_done(stream: DataFrame, checkpoint: str, writer, output_mode: str = "append", name: str | None = None):
-    """Process everything available now, then stop; restarting resumes from ``checkpoint``."""
+def run_updates(stream: DataFrame, root: str, checkpoint: str) -> None:
+    """Run an update-mode aggregation until the input is drained, recording every update."""
     query = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(writer)
+        .foreachBatch(updates_writer(root))
         .trigger(availableNow=True)
+        .start()
     )
-    if name:
-        query = query.queryName(name)
-    handle = query.start()
-    handle.awaitTermination()
-    return handle
+    query.awaitTermination()
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Everything the batch writer wrote below ``root`` (empty when nothing arrived)."""
+def read_latest(spark: SparkSession, root: str, schema: T.StructType, key: list[str]) -> DataFrame:
+    """The newest recorded update of each key."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     try:
-        df = spark.read.schema(schema.add("batch", T.LongType())).parquet(root)
+        df = spark.read.schema(full).parquet(root)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    return df
-
-
-def latest_per_key(df: DataFrame, key: list[str], order_col: str = "batch") -> DataFrame:
-    """For update-mode outputs: the newest row of each key."""
-    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
-    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", order_col)
+    w = Window.partitionBy(*key).orderBy(F.col("batch").desc())
+    latest = df.withColumn("_r", F.row_number().over(w)).where("_r = 1")
+    return latest.select(*[f.name for f in schema.fields])

@@ -74,7 +74,7 @@ class Vocabulary:
         return len(self.labels[column])
 
 
-def fit_vocabulary(df: DataFrame, columns, max_values: int = 1_000_000) -> Vocabulary:
+def fit_vocabulary(df: DataFrame, columns, max_values: int = 200_000) -> Vocabulary:
     """Count each category over ``df`` (copies count) and order the values."""
     if not columns:
         return Vocabulary({})

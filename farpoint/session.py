@@ -105,7 +105,7 @@ def _row_bytes(row) -> int:
     return size
 
 
-def collect_small(df: DataFrame, max_rows: int = 1_000_000, limit_bytes: int = BROADCAST_LIMIT_BYTES):
+def collect_small(df: DataFrame, max_rows: int = 100_000, limit_bytes: int = BROADCAST_LIMIT_BYTES):
     """Collect ``df`` to the driver if it is provably small, else return ``None``."""
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
@@ -132,7 +132,7 @@ def join_model(big: DataFrame, model, on, how: str = "inner", columns=None) -> D
     return big.join(right, on, how)
 
 
-def small_or_checkpointed(df: DataFrame, max_rows: int = 1_000_000):
+def small_or_checkpointed(df: DataFrame, max_rows: int = 100_000):
     """A size-checked driver copy of ``df``, or a checkpoint of it when it is too big."""
     small = collect_small(df, max_rows=max_rows)
     return small if small is not None else cut_lineage(df)

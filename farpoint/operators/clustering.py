@@ -69,3 +69,8 @@ def with_nearest(df: DataFrame, features: Column, centre_list: list[list[float]]
     return staged.withColumn(prediction, (F.array_position("_sq", best) - 1).cast("int")).withColumn(
         dist, F.sqrt(best)
     ).drop("_sq")
+
+
+def cluster_members(assigned: DataFrame, cluster: int, columns=("features",)) -> DataFrame:
+    """The rows assigned to one cluster, kept distributed."""
+    return assigned.where(F.col("prediction") == F.lit(int(cluster))).select(*columns)

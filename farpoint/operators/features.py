@@ -165,3 +165,19 @@ def array_columns(df: DataFrame, column: str, dim: int, prefix: str = "x") -> tu
     sized = df.where(arr.isNotNull() & (F.size(arr) == dim))
     spread_out = sized.select("*", *[arr.getItem(i).cast("double").alias(n) for i, n in enumerate(names)])
     return complete(spread_out, names), names
+
+
+def drop_label(df: DataFrame, label: str = "label") -> DataFrame:
+    """The rows without their ground truth, as fitted and scored."""
+    return df.drop(label)
+
+
+def select_feature_columns(df: DataFrame, spec: FeatureSpec, keep=()) -> DataFrame:
+    """Only the columns the spec encodes (numeric first, then categorical), plus ``keep``."""
+    return df.select(*keep, *spec.input_columns)
+
+
+def numeric_columns_of(df: DataFrame, exclude=("label",)) -> tuple[str, ...]:
+    """Every numeric column of ``df`` in schema order, except ``exclude``: a spec for any table."""
+    numeric = ("int", "bigint", "smallint", "tinyint", "double", "float")
+    return tuple(f.name for f in df.schema.fields if f.dataType.simpleString() in numeric and f.name not in exclude)

@@ -62,3 +62,13 @@ def flag_column(dist: str = "dist", threshold: str = "threshold") -> Column:
     """1 when the distance strictly exceeds the threshold, else 0; NaN never flags."""
     d = F.col(dist)
     return F.when((d > F.col(threshold)) & ~F.isnan(d), F.lit(1)).otherwise(F.lit(0)).cast("int")
+
+
+def cluster_mean_distance(profile: DataFrame) -> DataFrame:
+    """``prediction, mean_dist`` of a profile; 0 for an empty cluster."""
+    return profile.select("prediction", "mean_dist")
+
+
+def cluster_thresholds(profile: DataFrame) -> DataFrame:
+    """``prediction, threshold`` of a profile: the largest training distance, 0 for an empty cluster."""
+    return profile.select("prediction", "threshold")

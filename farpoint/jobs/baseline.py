@@ -9,7 +9,8 @@ from farpoint.operators import anomalies as A
 from farpoint.operators.flag_baseline import clustering_score as _score
 from farpoint.operators.flag_baseline import fit_threshold_model, numeric_vector
 from farpoint.schema import NUMERIC_COLUMNS
-from farpoint.session import read_table
+from farpoint.session import read_table, run_folder
+from farpoint.sources.sinks import write_anomalies_json
 
 
 def _fit(spark: SparkSession, folder: str):
@@ -51,12 +52,17 @@ def flag_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("conn_id", "prediction", "dist", "threshold", "anomaly")
 
 
-def get_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Only the flagged held-out rows, with their numeric feature vector."""
+def get_anomalies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Only the flagged held-out rows, with their numeric feature vector; also written as JSON lines."""
+    out = out or run_folder(spark, "get_anomalies")
     _, scored = _scored_test(spark, folder)
-    return A.flagged(scored).select(
+    rows = A.flagged(scored).select(
         "conn_id", F.array(*numeric_vector()).alias("features"), "prediction", "dist", "anomaly"
     )
+    rows.write.mode("errorifexists").parquet(f"{out}/table")
+    stored = spark.read.parquet(f"{out}/table")
+    write_anomalies_json(stored, f"{out}/anomalies")
+    return stored
 
 
 def detection_by_label(spark: SparkSession, folder: str) -> DataFrame:

@@ -186,9 +186,18 @@ def fit_and_save_profile(spark: SparkSession, folder: str, recipe: str = "kmeans
     detector = D.fit_detector(feats, rec, k, seed)
     D.save_detector(detector, out)
     feats.release()
+    flag_with_saved(spark, out, read_table(spark, folder, "conn_test"), f"{out}/flagged")
     return spark.read.parquet(f"{out}/profile").select("prediction", "centroid", "n", "mean_dist", "threshold")
 
 
+def flag_with_saved(spark: SparkSession, model_folder: str, rows: DataFrame, out: str) -> DataFrame:
+    """A later job: reload a saved detector and write the rows it flags, without refitting."""
+    loaded = D.load_detector(spark, model_folder)
+    flagged = loaded.score(rows).where(F.col("anomaly") == 1)
+    flagged.select(*rows.columns, "prediction", "dist", "threshold").write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def sampled_fit_full_profile(spark: SparkSession, folder: str, k: int = 20, seed: int = 1,
                              fraction: float = 0.01) -> DataFrame:
     """Mixture fitted on a sample; profile and thresholds from every usable training row."""

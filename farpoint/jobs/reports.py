@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farpoint.plans import runs as R
-from farpoint.session import read_table
+from farpoint.session import read_table, run_folder
 from farpoint.sources.reports import parse_reports
 
 
@@ -33,6 +33,8 @@ def score_times_k_spread(spark: SparkSession, folder: str) -> DataFrame:
     return R.score_times_k_spread(_runs(spark, folder))
 
 
-def upsert_run_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Results table after merging all reports: the latest run per (folder, recipe, k)."""
-    return R.latest_runs(R.merge_run_results(None, _runs(spark, folder)))
+def upsert_run_results(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge the parsed reports into a stored results table; the latest run per (folder, recipe, k)."""
+    table = R.RunResultsTable(spark, out or run_folder(spark, "upsert_run_results"))
+    table.merge(_runs(spark, folder))
+    return table.latest()

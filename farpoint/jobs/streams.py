@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farpoint.functions.text import is_attack
+from farpoint.functions.time import seconds_between, utc_day
 from farpoint.operators.flag_baseline import fit_threshold_model
-from farpoint.schema import RECORD_COLUMNS, TABLE_COLUMNS
+from farpoint.schema import TABLE_COLUMNS
 from farpoint.session import read_table, run_folder
 from farpoint.sources import csv_lines as C
 from farpoint.sources.reports import parse_reports
@@ -125,3 +126,25 @@ def merge_records_by_id(spark: SparkSession, folder: str, out: str | None = None
     for ordinal, batch in daily_batches([train, test], "recv_ts"):
         merge_batch(batch, out, ordinal)
     return read_merged(spark, out, ["source", "conn_id"]).select("source", *TABLE_COLUMNS)
+
+
+def late_arrival_stream(spark: SparkSession, folder: str, out: str | None = None, lateness: str = LATENESS,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """The late-arrival report computed as a stream: per UTC day of connection start,
+    rows, rows that arrived more than an hour late and the longest delay."""
+    out = out or run_folder(spark, "late_arrival_stream")
+    stream = table_stream(spark, _path(folder, "conn_train"), max_files_per_trigger=files_per_batch)
+    delay = seconds_between("recv_ts", "start_ts")
+    days = (
+        stream.withWatermark("start_ts", lateness)
+        .groupBy(F.window("start_ts", "1 day").alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.sum(F.when(delay > 3600.0, 1).otherwise(0)).cast("long").alias("n_late"),
+            F.max(delay).alias("max_delay_s"),
+        )
+        .select(F.col("w.start").alias("day_start"), "n_rows", "n_late", "max_delay_s")
+    )
+    run_updates(days, f"{out}/updates", f"{out}/checkpoint")
+    latest = read_latest(spark, f"{out}/updates", _schema_of(days), ["day_start"])
+    return latest.select(utc_day("day_start").alias("day"), "n_rows", "n_late", "max_delay_s")

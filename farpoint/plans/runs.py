@@ -86,3 +86,27 @@ def latest_runs(table: DataFrame) -> DataFrame:
     order = Window.partitionBy(*key).orderBy(F.col("finished_at").desc_nulls_last(), F.col("report_id").desc())
     counted = table.withColumn("n_reports", F.count(F.lit(1)).over(Window.partitionBy(*key)))
     return counted.withColumn("_r", F.row_number().over(order)).where("_r = 1").select(*RESULT_COLUMNS)
+
+
+class RunResultsTable:
+    """A stored results table of parsed reports, merged batch by batch.
+
+    Each merge appends the kept reports as a new attempt folder; reading keeps each
+    ``report_id`` once and exposes the latest run per (folder, recipe, k), so merging
+    the same reports again, or in another order, gives the same table.
+    """
+
+    def __init__(self, spark, root: str):
+        self.spark, self.root = spark, root
+
+    def merge(self, reports: DataFrame) -> None:
+        import uuid
+
+        kept = scored(reports).select("report_id", "folder", "recipe", "k", "score", "duration_s", "finished_at")
+        kept.write.mode("errorifexists").parquet(f"{self.root}/attempt={uuid.uuid4().hex}")
+
+    def stored(self) -> DataFrame:
+        return self.spark.read.parquet(self.root).drop("attempt").dropDuplicates(["report_id"])
+
+    def latest(self) -> DataFrame:
+        return latest_runs(self.stored())

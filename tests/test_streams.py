@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from farpoint.jobs import lines, reports, streams
 from farpoint.jobs import streams_sql as S
 from farpoint.jobs.lines_sql import READ_CONNECTIONS_CSV_SQL
+from farpoint.jobs.records_sql import LATE_ARRIVAL_REPORT_SQL
 from farpoint.jobs.reports_sql import READ_RUN_REPORTS_SQL
 from tests.compare import assert_same
 
@@ -18,6 +19,7 @@ CASES = [
     ("windowed_traffic_counts", streams.windowed_traffic_counts, S.WINDOWED_TRAFFIC_COUNTS_SQL),
     ("stream_run_reports", streams.stream_run_reports, READ_RUN_REPORTS_SQL),
     ("merge_records_by_id", streams.merge_records_by_id, S.MERGE_RECORDS_BY_ID_SQL),
+    ("late_arrival_stream", streams.late_arrival_stream, LATE_ARRIVAL_REPORT_SQL),
 ]
 
 

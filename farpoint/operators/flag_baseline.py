@@ -3,7 +3,7 @@
 Each connection flag (``SF``, ``S0``, ``REJ``, ...) is a cluster, numbered by row count
 descending with ties by flag, centred at the mean numeric vector of its complete
 training rows.  It needs two scans of the training table and no iterative fit, which
-makes it a cheap, deterministic reference for the learned models and a model whose
+makes it a cheap, deterministic yardstick for the learned models and a model whose
 profile and flags can be checked exactly.
 
 Rows are *complete* when their 38 numeric columns and flag are non-NULL; other rows

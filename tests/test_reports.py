@@ -32,6 +32,7 @@ def _reports(spark, rows):
 
 
 def test_parse_edge_cases(spark):
+    # Made-up reports, some deliberately malformed.
     rows = [
         (1, "h/s1/results202603120103_K-means_(20)_simple.txt", "K-means (20) simple\r\nScore=1.5E7\r\nDuration=2.25\r\n"),
         (2, "h/s1/results202603120104_x.txt", "K-means (0) simple\nScore=NaN\nDuration=\n"),

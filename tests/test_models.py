@@ -193,3 +193,39 @@ def test_sampled_fit_profiles_every_row(spark, sf001):
 def test_lineitem_outliers_laws(spark, sf001):
     rows = J.lineitem_outliers(spark, sf001).collect()
     assert all(r.dist > r.threshold for r in rows)
+
+
+def test_gmm_em_fixed_start_matches_numpy(spark, sf001):
+    path = os.path.join(sf001, "conn_train.parquet")
+    cols = ", ".join(f'CAST("{c}" AS DOUBLE)' for c in NUMERIC_COLUMNS)
+    where = " AND ".join(f'"{c}" IS NOT NULL' for c in NUMERIC_COLUMNS + ["flag"])
+    data = duckdb.connect().execute(f"SELECT flag, {cols} FROM read_parquet('{path}') WHERE {where}").fetchall()
+    flags = np.array([r[0] for r in data])
+    x = np.array([r[1:] for r in data], dtype=float)
+    sd = x.std(axis=0, ddof=1)
+    x = np.where(sd > 0, x / np.where(sd > 0, sd, 1), 0.0)
+    names, counts = np.unique(flags, return_counts=True)
+    order = sorted(zip(names, counts), key=lambda t: (-t[1], t[0].encode()))
+    n, d = x.shape
+    w = np.array([c for _, c in order], dtype=float) / n
+    mu = np.array([x[flags == f].mean(axis=0) for f, _ in order])
+    cov = np.array([(x[flags == f].T @ x[flags == f]) / (flags == f).sum() - np.outer(m, m) for (f, _), m in zip(order, mu)])
+    ridge = 1e-3
+    for _ in range(2):
+        logp = np.empty((n, len(w)))
+        for j in range(len(w)):
+            c = cov[j] + ridge * np.eye(d)
+            sign, logdet = np.linalg.slogdet(c)
+            diff = x - mu[j]
+            maha = np.einsum("ij,ij->i", diff @ np.linalg.inv(c), diff)
+            logp[:, j] = np.log(w[j]) - 0.5 * (d * np.log(2 * np.pi) + logdet + maha)
+        top = logp.max(axis=1, keepdims=True)
+        r = np.exp(logp - top)
+        r /= r.sum(axis=1, keepdims=True)
+        nk = r.sum(axis=0)
+        w = nk / n
+        mu = (r.T @ x) / nk[:, None]
+        cov = np.array([((x * r[:, [j]]).T @ x) / nk[j] - np.outer(mu[j], mu[j]) for j in range(len(w))])
+    got = sorted(J.gmm_em_fixed_start(spark, sf001, rounds=2).collect())
+    assert np.allclose([g.weight for g in got], w, rtol=1e-6, atol=1e-9)
+    assert np.allclose(np.array([g.mean for g in got]), mu, rtol=1e-5, atol=1e-8)

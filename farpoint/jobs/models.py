@@ -10,7 +10,7 @@ from farpoint.operators.clustering import centres, squared_distances, with_neare
 from farpoint.operators.quality import dataset_size
 from farpoint.plans import detection as D
 from farpoint.plans import recipes as R
-from farpoint.session import collect_small, read_table, run_folder
+from farpoint.session import collect_small, model_df, read_table, run_folder, small_or_checkpointed
 from farpoint.sources.sinks import new_attempt, write_report, write_result
 
 TEST_ID = ["conn_id"]
@@ -71,6 +71,7 @@ def assign_clusters(spark: SparkSession, folder: str, k: int = 20, seed: int = 1
     fitted = R.fit(feats, R.RECIPES["kmeans_simple"], k, seed)
     test = FX.usable(read_table(spark, folder, "conn_test"), FX.RAW_NUMERIC)
     assigned = with_nearest(feats.transform(test), FX.as_array("features"), centres(fitted.model))
+    feats.release()  # the assignment needs only the fitted stages and centres
     return assigned.select("conn_id", "prediction", "dist")
 
 
@@ -83,12 +84,15 @@ def cluster_label_purity(spark: SparkSession, folder: str, k: int = 20, seed: in
         F.count(F.lit(1)).alias("c")
     )
     labelled = F.col("label").isNotNull()
-    return per_label.groupBy("prediction").agg(
+    out = per_label.groupBy("prediction").agg(
         F.sum("c").cast("long").alias("n"),
         F.count("label").cast("int").alias("n_labels"),
         F.min_by(F.when(labelled, F.col("label")), F.when(labelled, F.struct(-F.col("c"), F.col("label")))).alias("top_label"),
         F.coalesce(F.max(F.when(labelled, F.col("c"))), F.lit(0)).cast("long").alias("top_n"),
     ).withColumn("purity", F.col("top_n") / F.col("n"))
+    table = small_or_checkpointed(out)
+    feats.release()
+    return model_df(table)
 
 
 def assigned_vs_nearest(spark: SparkSession, folder: str, k: int = 20, seed: int = 1) -> DataFrame:
@@ -105,11 +109,14 @@ def assigned_vs_nearest(spark: SparkSession, folder: str, k: int = 20, seed: int
         F.array_min("sq").alias("best"),
     )
     gap = F.sqrt("own") - F.sqrt("best")
-    return rows.groupBy("prediction").agg(
+    out = rows.groupBy("prediction").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("own") > F.col("best"), 1).otherwise(0)).cast("long").alias("n_not_nearest"),
         F.max(F.when(F.col("own") > F.col("best"), gap).otherwise(0.0)).alias("max_gap"),
     )
+    table = small_or_checkpointed(out)
+    feats.release()
+    return model_df(table)
 
 
 def _run(spark: SparkSession, folder: str, name: str, k: int, seed: int, fraction: float = 1.0,
@@ -223,7 +230,9 @@ def lineitem_outliers(spark: SparkSession, folder: str, cutoff: str = "1997-01-0
     train = items.where(F.col("l_shipdate") < boundary)
     test = items.where(F.col("l_shipdate") >= boundary)
     rec = R.Recipe("lineitem_kmeans", LINEITEM_SPEC, "kmeans")
-    result = D.detect(train, test, rec, k, seed, R.prepare(train, LINEITEM_SPEC, keep=["l_orderkey", "l_linenumber"]))
+    feats = R.prepare(train, LINEITEM_SPEC, keep=["l_orderkey", "l_linenumber"])
+    result = D.detect(train, test, rec, k, seed, feats)
+    feats.release()  # scoring the later lines needs only the fitted stages and the profile
     return result.anomalies.select("l_orderkey", "l_linenumber", "prediction", "dist", "threshold")
 
 

@@ -63,11 +63,15 @@ def detect(train: DataFrame, test: DataFrame, rec: Recipe, k: int = 20, seed: in
     Test rows with a NULL feature or a category unseen in training cannot be scored;
     they are left out and counted in ``skipped``.
     """
+    own = features is None
     features = features or prepare(train, rec.spec)
     detector = fit_detector(features, rec, k, seed)
     scored = detector.score(test)
     anomalies = scored.where(F.col("anomaly") == 1)
-    return Detection(detector, anomalies, unscorable(test, features))
+    skipped = unscorable(test, features)
+    if own:
+        features.release()  # scoring needs only the fitted stages and the k-row profile
+    return Detection(detector, anomalies, skipped)
 
 
 def unscorable(df: DataFrame, features: PreparedFeatures) -> int:
@@ -145,4 +149,7 @@ def detect_outliers(train: DataFrame, test: DataFrame, spec: FX.FeatureSpec, k:
                     algorithm: str = "kmeans", keep: list[str] | None = None) -> Detection:
     """Detection on any table: ``spec`` names its feature columns, ``keep`` the id columns."""
     rec = Recipe(f"{algorithm}_custom", spec, algorithm)
-    return detect(train, test, rec, k, seed, prepare(train, spec, keep=keep))
+    features = prepare(train, spec, keep=keep)
+    result = detect(train, test, rec, k, seed, features)
+    features.release()
+    return result

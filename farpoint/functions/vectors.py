@@ -51,24 +51,3 @@ def squared_distance(xs: Sequence[Column], cs: Sequence[Column]) -> Column:
 def euclidean(xs: Sequence[Column], cs: Sequence[Column]) -> Column:
     """Unsquared Euclidean distance between two equally long column lists."""
     return F.sqrt(squared_distance(xs, cs))
-
-
-def array_euclidean(a: Column | str, b: Column | str, d: int) -> Column:
-    """Euclidean distance between two ``array<double>`` columns of length ``d``."""
-    return euclidean(array_items(a, d), array_items(b, d))
-
-
-def nearest_centre(xs: Sequence[Column], centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:
-    """(index, distance) of the nearest of a few literal centres; ties go to the lower index.
-
-    Centres are model-sized and known on the driver, so they are inlined as
-    literals: no join and no per-row Python.
-    """
-    best_idx = F.lit(0)
-    best_sq = squared_distance(xs, [F.lit(float(v)) for v in centres[0]])
-    for i, centre in enumerate(centres[1:], start=1):
-        sq = squared_distance(xs, [F.lit(float(v)) for v in centre])
-        closer = sq < best_sq
-        best_idx = F.when(closer, F.lit(i)).otherwise(best_idx)
-        best_sq = F.when(closer, sq).otherwise(best_sq)
-    return best_idx, F.sqrt(best_sq)

@@ -1,22 +1,7 @@
 """Ready-made jobs over a folder of connection tables.
 
 Each job takes a ``SparkSession`` and the folder holding the Parquet tables
-(``conn_train.parquet``, ``conn_test.parquet``, ...) and returns a DataFrame.  SQL
-files beside the modules state the same results in plain SQL over those tables and
-serve as cross-checks.
+(``conn_train.parquet``, ``conn_test.parquet``, ...) and returns a DataFrame.  The
+``*_sql`` modules beside the jobs state the same results in plain SQL over those
+tables, as cross-checks.
 """
-
-from __future__ import annotations
-
-from pathlib import Path
-
-SQL_DIR = Path(__file__).parent
-
-
-def sql_text(name: str) -> str:
-    """The SQL statement stored beside the jobs as ``<name>.sql``."""
-    return (SQL_DIR / f"{name}.sql").read_text()
-
-
-def sql_names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

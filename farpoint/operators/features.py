@@ -134,26 +134,6 @@ def as_array(vec: str = "features") -> Column:
     return vector_to_array(F.col(vec), "float64")
 
 
-def onehot_blocks(df: DataFrame, columns, vocab: Vocabulary, unseen_slot: bool = False) -> Column:
-    """The one-hot blocks of ``columns`` as one ``array<double>`` column expression.
-
-    With ``unseen_slot`` every block has one more slot, set for values outside the
-    vocabulary, so new categories never raise.
-    """
-    slots: list[Column] = []
-    for c in columns:
-        values = vocab.labels[c]
-        slots += [F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in values]
-        if unseen_slot:
-            slots.append(F.when(F.col(c).isin(values), F.lit(0.0)).otherwise(F.lit(1.0)))
-    return F.array(*slots)
-
-
-def unseen_count(columns, vocab: Vocabulary) -> Column:
-    terms = [F.when(F.col(c).isin(vocab.labels[c]), F.lit(0)).otherwise(F.lit(1)) for c in columns]
-    return reduce(lambda a, b: a + b, terms).cast("int")
-
-
 def array_columns(df: DataFrame, column: str, dim: int, prefix: str = "x") -> tuple[DataFrame, tuple[str, ...]]:
     """Spread a fixed-length numeric array column into ``dim`` double columns.
 

@@ -175,9 +175,6 @@ class RunResult:
     finished_at: datetime
     fitted: FittedRecipe
 
-    def result_row(self) -> tuple:
-        return (self.recipe, self.k, self.score, self.n_nonempty, self.duration_s, self.finished_at)
-
 
 def run(features: PreparedFeatures, rec: Recipe, k: int, seed: int = 1) -> RunResult:
     """Fit, profile every usable training row and score: one timed run."""

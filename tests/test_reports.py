@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from farpoint.jobs import reports as J
 from farpoint.jobs import reports_sql as S

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from farpoint.jobs import lines, reports, streams
+from farpoint.jobs import streams
 from farpoint.jobs import streams_sql as S
 from farpoint.jobs.lines_sql import READ_CONNECTIONS_CSV_SQL
 from farpoint.jobs.records_sql import LATE_ARRIVAL_REPORT_SQL

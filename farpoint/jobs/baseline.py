@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farpoint.operators import anomalies as A
 from farpoint.operators.flag_baseline import clustering_score as _score
-from farpoint.operators.flag_baseline import fit_threshold_model, numeric_vector
+from farpoint.operators.flag_baseline import fit_threshold_model, numeric_array, numeric_sql
 from farpoint.schema import NUMERIC_COLUMNS
 from farpoint.session import read_table, run_folder
 from farpoint.sources.sinks import write_anomalies_json
@@ -57,7 +57,7 @@ def get_anomalies(spark: SparkSession, folder: str, out: str | None = None) -> D
     out = out or run_folder(spark, "get_anomalies")
     _, scored = _scored_test(spark, folder)
     rows = A.flagged(scored).select(
-        "conn_id", F.array(*numeric_vector()).alias("features"), "prediction", "dist", "anomaly"
+        "conn_id", numeric_array().alias("features"), "prediction", "dist", "anomaly"
     )
     rows.write.mode("errorifexists").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
@@ -87,7 +87,7 @@ def top_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomaly_top_dimension(spark: SparkSession, folder: str) -> DataFrame:
     _, scored = _scored_test(spark, folder)
-    return A.top_dimension(scored, numeric_vector(), NUMERIC_COLUMNS)
+    return A.top_dimension(scored, numeric_sql(), NUMERIC_COLUMNS)
 
 
 def quantile_thresholds(spark: SparkSession, folder: str) -> DataFrame:

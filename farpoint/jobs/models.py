@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.functions import sql as S
 from farpoint.operators import features as FX
 from farpoint.operators.clustering import centres, squared_distances, with_nearest
 from farpoint.operators.quality import dataset_size
@@ -270,20 +271,19 @@ def gmm_em_fixed_start(spark: SparkSession, folder: str, rounds: int = 10, ridge
     from farpoint.schema import NUMERIC_COLUMNS
 
     rows, baseline, _ = _flag_start(spark, folder)
-    std_row = rows.agg(*[F.stddev_samp(F.col(c).cast("double")).alias(c) for c in NUMERIC_COLUMNS]).collect()[0]
+    std_row = rows.agg(*S.exprs([f"stddev_samp({S.as_double(c)}) AS {S.ident(c)}" for c in NUMERIC_COLUMNS])).collect()[0]
     inv = [0.0 if not std_row[c] else 1.0 / std_row[c] for c in NUMERIC_COLUMNS]
-    scaled = rows.select("flag", *[(F.col(c).cast("double") * F.lit(s)).alias(c) for c, s in zip(NUMERIC_COLUMNS, inv)])
+    scaled = rows.select("flag", *S.exprs([f"{S.as_double(c)} * {s!r}D AS {S.ident(c)}" for c, s in zip(NUMERIC_COLUMNS, inv)]))
     order = {r.flag: r.prediction for r in baseline.centroids.rows}
     k, d = len(order), len(NUMERIC_COLUMNS)
     means = np.zeros((k, d))
     covs = np.zeros((k, d, d))
     weights = np.zeros(k)
-    stats = scaled.groupBy("flag").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(c).alias(f"m_{c}") for c in NUMERIC_COLUMNS],
-        *[F.avg(F.col(a) * F.col(b)).alias(f"p_{i}_{j}") for i, a in enumerate(NUMERIC_COLUMNS)
-          for j, b in enumerate(NUMERIC_COLUMNS) if j >= i],
-    ).collect()
+    moments = [f"avg({S.ident(c)}) AS {S.ident('m_' + c)}" for c in NUMERIC_COLUMNS] + [
+        f"avg({S.ident(a)} * {S.ident(b)}) AS p_{i}_{j}"
+        for i, a in enumerate(NUMERIC_COLUMNS) for j, b in enumerate(NUMERIC_COLUMNS) if j >= i
+    ]
+    stats = scaled.groupBy("flag").agg(F.count(F.lit(1)).alias("n"), *S.exprs(moments)).collect()
     for r in stats:
         p = order[r.flag]
         weights[p] = r.n

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.functions.text import label_key
 from farpoint.functions.time import utc_hour
-from farpoint.functions.vectors import array_items, squared_terms
+from farpoint.functions import sql as S
 from farpoint.session import collect_small, join_model
 
 
@@ -84,19 +84,20 @@ def top_anomalies(scored: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-def top_dimension(scored: DataFrame, features: Sequence[Column], names: Sequence[str], centroid: str = "centroid") -> DataFrame:
+def top_dimension(scored: DataFrame, features: Sequence[str], names: Sequence[str], centroid: str = "centroid") -> DataFrame:
     """For each flagged conn_id, the feature that adds most to its squared distance.
 
-    Ties go to the earlier feature; ``share`` is that term over the squared distance.
+    ``features`` are SQL expressions of the feature values.  Ties go to the earlier
+    feature; ``share`` is that term over the squared distance.
     """
-    terms = squared_terms(features, array_items(centroid, len(features)))
-    sq = F.array(*terms)
-    pos = F.array_position(sq, F.array_max(sq))
-    one_each = flagged(scored).dropDuplicates(["conn_id"])
+    terms = S.squared_terms(features, S.items(centroid, len(features)))
+    one_each = flagged(scored).dropDuplicates(["conn_id"]).withColumn("_sq", F.expr("array(" + ", ".join(terms) + ")"))
+    name_list = F.expr("array(" + ", ".join(S.literal(n) for n in names) + ")")
+    pos = F.array_position("_sq", F.array_max("_sq"))
     return one_each.select(
         "conn_id",
-        F.element_at(F.array(*[F.lit(n) for n in names]), pos.cast("int")).alias("column_name"),
-        (F.array_max(sq) / (F.col("dist") * F.col("dist"))).alias("share"),
+        F.element_at(name_list, pos.cast("int")).alias("column_name"),
+        (F.array_max("_sq") / (F.col("dist") * F.col("dist"))).alias("share"),
     )
 
 

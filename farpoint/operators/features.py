@@ -10,7 +10,6 @@ can be saved, reloaded and applied to new rows.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
@@ -18,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farpoint.functions.sql import all_not_null
 from farpoint.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from farpoint.session import SmallTable, collect_small
 
@@ -48,7 +48,8 @@ ONEHOT_SCALED = FeatureSpec(categorical=tuple(CATEGORICAL_COLUMNS), scale=True)
 
 def complete(df: DataFrame, columns) -> DataFrame:
     """Rows where none of ``columns`` is NULL."""
-    return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))
+    columns = list(columns)
+    return df.where(all_not_null(columns)) if columns else df
 
 
 def category_counts(df: DataFrame, columns) -> DataFrame:
@@ -143,7 +144,7 @@ def array_columns(df: DataFrame, column: str, dim: int, prefix: str = "x") -> tu
     names = tuple(f"{prefix}{i}" for i in range(dim))
     arr = F.col(column)
     sized = df.where(arr.isNotNull() & (F.size(arr) == dim))
-    spread_out = sized.select("*", *[arr.getItem(i).cast("double").alias(n) for i, n in enumerate(names)])
+    spread_out = sized.select("*", *[F.expr(f"CAST(`{column}`[{i}] AS DOUBLE) AS `{n}`") for i, n in enumerate(names)])
     return complete(spread_out, names), names
 
 

@@ -13,29 +13,36 @@ are left out of the model and of scoring.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farpoint.functions.vectors import as_double
-from farpoint.operators.scoring import distance_column, flag_column, profile_from_distances, score_from_profile
+from farpoint.functions import sql as S
+from farpoint.operators.scoring import flag_column, profile_from_distances, score_from_profile
 from farpoint.schema import NUMERIC_COLUMNS
 from farpoint.session import SmallTable, join_model, model_df, small_or_checkpointed
 
 KEY = "flag"
 
 
-def all_present(columns) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+def complete_rows(df: DataFrame) -> DataFrame:
+    return df.where(S.all_not_null(NUMERIC_COLUMNS + [KEY]))
 
 
-def complete_rows(df: DataFrame) -> DataFrame:
-    return df.where(all_present(NUMERIC_COLUMNS + [KEY]))
+def numeric_sql() -> list[str]:
+    """The 38 numeric record columns as doubles, as SQL expressions."""
+    return [S.as_double(c) for c in NUMERIC_COLUMNS]
 
 
 def numeric_vector() -> list[Column]:
-    return [as_double(c) for c in NUMERIC_COLUMNS]
+    return S.exprs(numeric_sql())
+
+
+def numeric_array() -> Column:
+    return F.expr("array(" + ", ".join(numeric_sql()) + ")")
+
+
+def distance_to_centroid() -> Column:
+    return S.euclidean(numeric_sql(), S.items("centroid", len(NUMERIC_COLUMNS)))
 
 
 @dataclass
@@ -53,7 +60,7 @@ class FlagBaseline:
         in one code-generated stage.
         """
         joined = join_model(complete_rows(df), self.centroids, KEY, columns=[KEY, "prediction", "centroid"])
-        return joined.withColumn("dist", distance_column(numeric_vector()))
+        return joined.withColumn("dist", distance_to_centroid())
 
     def profile(self, train: DataFrame) -> DataFrame:
         """One row per cluster: prediction, flag, n, mean_dist, threshold, centroid."""
@@ -65,16 +72,15 @@ class FlagBaseline:
 
 def fit_flag_baseline(train: DataFrame) -> FlagBaseline:
     """Centre each flag's cluster at the mean of its complete training rows (copies count)."""
-    agg = complete_rows(train).groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(x).alias(c) for x, c in zip(numeric_vector(), NUMERIC_COLUMNS)]
-    )
+    means = S.exprs([f"avg({x}) AS {S.ident(c)}" for x, c in zip(numeric_sql(), NUMERIC_COLUMNS)])
+    agg = complete_rows(train).groupBy(KEY).agg(F.count(F.lit(1)).alias("n"), *means)
     # The aggregate has one row per distinct flag, so ranking it in one window is cheap.
     order = Window.orderBy(F.desc("n"), F.asc(KEY))
     ranked = agg.select(
         (F.row_number().over(order) - 1).cast("int").alias("prediction"),
         KEY,
         "n",
-        F.array(*NUMERIC_COLUMNS).alias("centroid"),
+        F.expr("array(" + ", ".join(S.ident(c) for c in NUMERIC_COLUMNS) + ")").alias("centroid"),
     )
     centroids = small_or_checkpointed(ranked)
     k = len(centroids) if isinstance(centroids, SmallTable) else centroids.count()

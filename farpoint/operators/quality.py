@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.functions import sql as S
 from farpoint.functions.text import is_attack
 from farpoint.functions.time import seconds_between, utc_day
 from farpoint.schema import DOUBLE_COLUMNS, INT_COLUMNS, NUMERIC_COLUMNS, RECORD_COLUMNS, RECORD_FIELDS, check_record_columns
@@ -26,12 +27,13 @@ def one_per_id(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["conn_id"])
 
 
-def _unpivot(row_df: DataFrame, keys: Sequence[str], measures: Sequence[str], prefix_sep: str = "__") -> DataFrame:
+def _stacked(one: DataFrame, keys: Sequence[str], measures: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     """Turn a one-row aggregate with ``<key>__<measure>`` columns into one row per key."""
-    entries = []
-    for key in keys:
-        entries.append(F.struct(F.lit(key).alias("column_name"), *[F.col(f"{key}{prefix_sep}{m}").alias(m) for m in measures]))
-    return row_df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    args = ", ".join(
+        ", ".join([S.literal(k)] + [S.ident(f"{k}__{m}") for m in measures]) for k in keys
+    )
+    names = ", ".join(["column_name", *measures])
+    return one.select(*extra, F.expr(f"stack({len(keys)}, {args}) AS ({names})"))
 
 
 def repeated_records(df: DataFrame, source: str) -> DataFrame:
@@ -86,11 +88,10 @@ def feature_quantiles(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, a
     """n, p50, p90 and p99 of every numeric column from one pass of mergeable sketches."""
     aggs = []
     for c in columns:
-        x = F.col(c).cast("double")
-        aggs.append(F.count(x).alias(f"{c}__n"))
-        aggs.append(F.percentile_approx(x, [0.5, 0.9, 0.99], accuracy).alias(f"{c}__q"))
-    one = df.agg(*aggs)
-    out = _unpivot(one, columns, ["n", "q"])
+        x = S.as_double(c)
+        aggs.append(f"count({x}) AS {S.ident(c + '__n')}")
+        aggs.append(f"percentile_approx({x}, array(0.5D, 0.9D, 0.99D), {accuracy}) AS {S.ident(c + '__q')}")
+    out = _stacked(df.agg(*S.exprs(aggs)), columns, ["n", "q"])
     return out.select(
         "column_name", F.col("n").cast("long").alias("n"),
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
@@ -101,43 +102,37 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, rsd:
     """Exact non-NULL count and HyperLogLog++ distinct estimate of every column, in one pass."""
     aggs = []
     for c in columns:
-        aggs.append(F.count(c).alias(f"{c}__n_nonnull"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"{c}__approx_distinct"))
-    out = _unpivot(df.agg(*aggs), columns, ["n_nonnull", "approx_distinct"])
+        aggs.append(f"count({S.ident(c)}) AS {S.ident(c + '__n_nonnull')}")
+        aggs.append(f"approx_count_distinct({S.ident(c)}, {rsd}D) AS {S.ident(c + '__approx_distinct')}")
+    out = _stacked(df.agg(*S.exprs(aggs)), columns, ["n_nonnull", "approx_distinct"])
     return out.select("column_name", F.col("n_nonnull").cast("long"), F.col("approx_distinct").cast("long"))
 
 
-def out_of_domain(name: str) -> Column:
-    """True for a non-NULL value outside the column's domain."""
-    c = F.col(name)
+def out_of_domain_sql(name: str) -> str:
+    """SQL that is true for a non-NULL value outside the column's domain."""
+    c = S.ident(name)
     if name in INT_COLUMNS:
-        return c < 0
+        return f"{c} < 0"
     if name in DOUBLE_COLUMNS:
-        return (c < 0) | (c > 1) | F.isnan(c)
-    spaced = c.rlike(EDGE_SPACE)
+        return f"({c} < 0 OR {c} > 1 OR isnan({c}))"
+    spaced = f"{c} RLIKE {S.literal(EDGE_SPACE)}"
     if name == "flag":
-        return spaced | (c != F.upper(c))
-    bad = spaced | (c != F.lower(c))
-    if name == "label":
-        bad = bad | (F.length(c) > MAX_LABEL_LENGTH)
-    return bad
+        return f"({spaced} OR {c} <> upper({c}))"
+    extra = f" OR length({c}) > {MAX_LABEL_LENGTH}" if name == "label" else ""
+    return f"({spaced} OR {c} <> lower({c}){extra})"
 
 
 def record_quality(df: DataFrame, source: str) -> DataFrame:
     """rows, nulls and out-of-domain values per record column, after a schema check."""
     check_record_columns(df, RECORD_FIELDS)
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs = ["count(1) AS rows"]
     for c in RECORD_COLUMNS:
-        aggs.append(F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(f"{c}__nulls"))
-        aggs.append(F.sum(F.when(out_of_domain(c), 1).otherwise(0)).alias(f"{c}__bad"))
-    one = df.agg(*aggs)
-    entries = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__nulls").alias("nulls"), F.col(f"{c}__bad").alias("bad"))
-        for c in RECORD_COLUMNS
-    ]
-    return one.select(F.col("rows"), F.explode(F.array(*entries)).alias("e")).select(
-        F.lit(source).alias("source"), "e.column_name", F.col("rows").cast("long"),
-        F.col("e.nulls").cast("long").alias("nulls"), F.col("e.bad").cast("long").alias("bad"),
+        aggs.append(f"sum(CASE WHEN {S.ident(c)} IS NULL THEN 1 ELSE 0 END) AS {S.ident(c + '__nulls')}")
+        aggs.append(f"sum(CASE WHEN {out_of_domain_sql(c)} THEN 1 ELSE 0 END) AS {S.ident(c + '__bad')}")
+    out = _stacked(df.agg(*S.exprs(aggs)), RECORD_COLUMNS, ["nulls", "bad"], extra=["rows"])
+    return out.select(
+        F.lit(source).alias("source"), "column_name", F.col("rows").cast("long"),
+        F.col("nulls").cast("long").alias("nulls"), F.col("bad").cast("long").alias("bad"),
     )
 
 

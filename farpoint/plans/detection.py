@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from farpoint.operators import features as FX
 from farpoint.operators.scoring import flag_column
 from farpoint.plans.recipes import FittedRecipe, PreparedFeatures, Recipe, fit, known_categories, prepare
-from farpoint.functions.vectors import array_items, euclidean
+from farpoint.functions import sql as S
 from farpoint.schema import LABEL_COLUMN
 from farpoint.session import SmallTable, join_model, model_df, small_or_checkpointed
 from farpoint.sources.sinks import write_anomalies_json
@@ -125,7 +125,7 @@ class LoadedDetector:
             predicted = predicted.drop("probability")
         arr = predicted.withColumn("_x", FX.as_array("features"))
         joined = join_model(arr, self.profile, "prediction", columns=["prediction", "centroid", "threshold"])
-        dist = euclidean(array_items("_x", self.d), array_items("centroid", self.d))
+        dist = S.euclidean(S.items("_x", self.d), S.items("centroid", self.d))
         return joined.withColumn("dist", dist).drop("_x").withColumn("anomaly", flag_column())
 
 

@@ -18,7 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.vectors import array_items, euclidean
+from farpoint.functions import sql as S
 from farpoint.operators import features as FX
 from farpoint.operators.clustering import centroid_table, estimator
 from farpoint.operators.quality import sample_rows
@@ -130,8 +130,8 @@ class FittedRecipe:
             predicted = predicted.drop("probability")
         arr = predicted.withColumn("_x", FX.as_array("features"))
         joined = join_model(arr, self.centroids, "prediction")
-        xs = array_items("_x", self.features.d)
-        return joined.withColumn("dist", euclidean(xs, array_items("centroid", self.features.d))).drop("_x")
+        d = self.features.d
+        return joined.withColumn("dist", S.euclidean(S.items("_x", d), S.items("centroid", d))).drop("_x")
 
     def profile(self, vectors: DataFrame | None = None) -> DataFrame:
         """One row per cluster id: prediction, centroid, n, mean_dist, threshold (+ weight)."""

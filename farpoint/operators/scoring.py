@@ -8,17 +8,9 @@ pre-aggregates its share before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.vectors import array_items, euclidean
-
-
-def distance_column(xs: Sequence[Column], centroid: str = "centroid") -> Column:
-    """Distance from the feature columns ``xs`` to the array column ``centroid``."""
-    return euclidean(xs, array_items(centroid, len(xs)))
 
 
 def profile_from_distances(scored: DataFrame, k: int, extra: DataFrame | None = None) -> DataFrame:

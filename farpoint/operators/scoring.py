@@ -1,4 +1,4 @@
-"""Distances to assigned centres, per-cluster profiles and the clustering score.
+"""Per-cluster profiles, the clustering score and the anomaly flag.
 
 A profile has one row per cluster id ``0..k-1``: size, mean and maximum training
 distance.  It is computed in one partial-then-final hash aggregation, so a cluster
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def profile_from_distances(scored: DataFrame, k: int, extra: DataFrame | None = None) -> DataFrame:
     """k-row profile ``prediction, n, mean_dist, threshold`` from rows with ``prediction, dist``.
 

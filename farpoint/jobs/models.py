@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -299,3 +301,45 @@ def gmm_em_fixed_start(spark: SparkSession, folder: str, rounds: int = 10, ridge
     return spark.createDataFrame(
         out, "component int, weight double, mean array<double>, cov array<double>, n bigint, log_likelihood double"
     )
+
+
+def detection_by_recipe(spark: SparkSession, folder: str, k: int = 20, seed: int = 1) -> DataFrame:
+    """How the five recipes disagree on the same held-out rows.
+
+    Features of each kind are prepared once; every recipe is fitted at ``k`` and flags
+    the held-out rows it can score.  One row per recipe: scorable and flagged rows
+    (copies included), flagged record ids, and how many of those the raw-numeric
+    k-means flags too.
+    """
+    from farpoint.plans.sweep import SWEEP_RECIPES
+
+    train, test = _train(spark, folder), read_table(spark, folder, "conn_test")
+    prepared: dict = {}
+    flagged_parts, count_parts = [], []
+    try:
+        for name in SWEEP_RECIPES:
+            rec = R.RECIPES[name]
+            if rec.spec not in prepared:
+                prepared[rec.spec] = R.prepare(train, rec.spec)
+            detector = D.fit_detector(prepared[rec.spec], rec, k, seed)
+            scored = detector.score(test).select(F.lit(name).alias("recipe"), "conn_id", "anomaly")
+            # Materialised now: the persisted features are released before the result is read.
+            flagged_parts.append(model_df(small_or_checkpointed(scored.where("anomaly = 1").select("recipe", "conn_id"))))
+            count_parts.append(model_df(small_or_checkpointed(scored.groupBy("recipe").agg(
+                F.count(F.lit(1)).alias("n_scored"), F.sum("anomaly").cast("long").alias("n_flagged")))))
+    finally:
+        for feats in prepared.values():
+            feats.release()
+    flagged = reduce(DataFrame.unionByName, flagged_parts)
+    counts = reduce(DataFrame.unionByName, count_parts)
+    ids = flagged.dropDuplicates(["recipe", "conn_id"])
+    simple = ids.where(F.col("recipe") == "kmeans_simple").select("conn_id", F.lit(1).alias("_simple"))
+    shared = ids.join(simple, "conn_id", "left").groupBy("recipe").agg(
+        F.count(F.lit(1)).alias("n_flagged_ids"), F.count("_simple").alias("n_shared_with_simple")
+    )
+    out = counts.join(shared, "recipe", "left").select(
+        "recipe", F.lit(k).cast("int").alias("k"), "n_scored", "n_flagged",
+        F.coalesce("n_flagged_ids", F.lit(0)).cast("long").alias("n_flagged_ids"),
+        F.coalesce("n_shared_with_simple", F.lit(0)).cast("long").alias("n_shared_with_simple"),
+    )
+    return out

@@ -229,3 +229,12 @@ def test_gmm_em_fixed_start_matches_numpy(spark, sf001):
     got = sorted(J.gmm_em_fixed_start(spark, sf001, rounds=2).collect())
     assert np.allclose([g.weight for g in got], w, rtol=1e-6, atol=1e-9)
     assert np.allclose(np.array([g.mean for g in got]), mu, rtol=1e-5, atol=1e-8)
+
+
+def test_detection_by_recipe_laws(spark, sf001):
+    rows = {r.recipe: r for r in J.detection_by_recipe(spark, sf001, k=K).collect()}
+    assert set(rows) == {"kmeans_simple", "kmeans_onehot", "kmeans_onehot_scaled", "bisecting_onehot_scaled", "gmm_onehot_scaled"}
+    simple = rows["kmeans_simple"]
+    assert simple.n_shared_with_simple == simple.n_flagged_ids
+    for r in rows.values():
+        assert 0 <= r.n_shared_with_simple <= r.n_flagged_ids <= r.n_flagged <= r.n_scored

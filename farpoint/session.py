@@ -23,22 +23,23 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir``.  When it is unset and the master is local,
-    a new scratch folder is made and registered; on a cluster the setting is required
-    because a machine-local folder would not survive the loss of an executor.
+    Taken from ``spark.checkpoint.dir``, or from the folder an earlier
+    ``setCheckpointDir`` named.  When neither is set and the master is local, a new
+    scratch folder is made and registered as the checkpoint folder; on a cluster the
+    setting is required because a machine-local folder would not survive the loss of
+    an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     existing = spark.sparkContext.getCheckpointDir()
     if existing:
+        # setCheckpointDir(path) checkpoints into path/<uuid>; job outputs go beside it.
         return os.path.dirname(existing.rstrip("/"))
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running farpoint jobs")
     root = tempfile.mkdtemp(prefix="farpoint-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -50,7 +51,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write below the shared checkpoint root."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+        root = checkpoint_root(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{root}/rdd")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -99,13 +99,21 @@ def feature_quantiles(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, a
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, rsd: float = 0.01) -> DataFrame:
-    """Exact non-NULL count and HyperLogLog++ distinct estimate of every column, in one pass."""
-    aggs = []
-    for c in columns:
-        aggs.append(f"count({S.ident(c)}) AS {S.ident(c + '__n_nonnull')}")
-        aggs.append(f"approx_count_distinct({S.ident(c)}, {rsd}D) AS {S.ident(c + '__approx_distinct')}")
-    out = _stacked(df.agg(*S.exprs(aggs)), columns, ["n_nonnull", "approx_distinct"])
-    return out.select("column_name", F.col("n_nonnull").cast("long"), F.col("approx_distinct").cast("long"))
+    """Exact non-NULL count and HyperLogLog++ distinct estimate of every column, in one pass.
+
+    Each row is stacked into ``(column_name, value)`` pairs and one sketch is kept per
+    column name.  Partial aggregation right after the stack means no raw pairs are
+    shuffled, and the aggregation buffer holds one sketch per group rather than one
+    per column.  Values are compared by their text form.
+    """
+    pairs = ", ".join(
+        f"named_struct('column_name', {S.literal(c)}, 'value', CAST({S.ident(c)} AS STRING))" for c in columns
+    )
+    stacked = df.select(F.expr(f"inline(array({pairs}))"))
+    return stacked.groupBy("column_name").agg(
+        F.count("value").cast("long").alias("n_nonnull"),
+        F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct"),
+    )
 
 
 def out_of_domain_sql(name: str) -> str:

@@ -1,10 +1,10 @@
 """Find passages of benchmark items in documents.
 
-An item's text is cut into windows of consecutive words, and a document is searched for
-whole windows.  A document holds a window only if it holds the window's rarest shingle of
-three words, so each window is looked up by that one shingle.  Where it occurs, the window
-would have to begin so many words before; positions too near the document's bounds can't
-hold it, and for the others the words themselves are compared.
+An item is cut into windows of consecutive words, and a document is searched for whole
+windows.  A document that holds a window holds each of its words, so the window is looked
+up by its rarest one alone.  Where that word occurs, the window would have to begin so many
+words before.  Positions too near the document's bounds can't hold it; for the others the
+words themselves are compared.
 """
 
 from __future__ import annotations
@@ -16,50 +16,82 @@ from farpoint.llm.common import stored
 from farpoint.session import read_table
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# Everything in ASCII but letters and digits separates words.
+# In ASCII, letters and digits make words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-SHINGLE = 3
+# Folded text has no capitals, so this word can only be the end that marks a text's length.
+END = "Z"
 
 
-def words_of(text: Column) -> Column:
-    """The words of ``text`` in their own case; an empty array for NULL or a text without words."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SEPARATORS), lambda w: w != "")
-
-
-def folded(words: Column) -> Column:
-    """The words as one string with A-Z in lower case."""
-    return F.translate(F.array_join(words, " "), CAPITALS, CAPITALS.lower())
-
-
-def _lower(text: Column) -> Column:
-    # Sigma is the one letter whose lower case depends on its neighbours.
-    return F.lower(F.replace(text, F.lit("Σ"), F.lit("σ")))
+def folded(text: Column) -> Column:
+    return F.translate(F.coalesce(text, F.lit("")), CAPITALS, CAPITALS.lower())
 
 
 def item_windows(items: DataFrame, width: int) -> DataFrame:
-    """Distinct windows of ``item_id, text`` rows: ``window`` (folded), ``words, length, items`` (their ids)."""
-    cut = items.select(F.col("item_id").cast("string"), words_of(F.col("text")).alias("w")).where(F.size("w") > 0)
+    """Distinct windows of ``item_id, text`` rows: ``window, length`` and ``items``, the ids that have it."""
+    text = F.trim(F.regexp_replace(folded(F.col("text")), SEPARATORS, " "))
+    cut = stored(items.select(F.col("item_id").cast("string"), F.split(text, " ").alias("w")).where("w[0] <> ''"), "items")
     starts = F.sequence(F.lit(1), F.greatest(F.size("w") - width + 1, F.lit(1)))
-    windows = cut.select("item_id", "w", F.explode(starts).alias("at")).select("item_id", F.slice("w", F.col("at"), width).alias("words"))
-    windows = windows.groupBy(folded(F.col("words")).alias("window")).agg(F.collect_set("item_id").alias("items"))
-    return windows.withColumn("words", F.split("window", " ")).withColumn("length", F.size("words"))
+    windows = cut.select("item_id", "w", F.explode(starts).alias("at")).select("item_id", F.slice("w", F.col("at"), width).alias("w"))
+    return windows.groupBy("w").agg(F.collect_set("item_id").alias("items")).withColumn("window", F.monotonically_increasing_id())
+
 
+def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``window, word, at``: each window's rarest word and its position there.
 
-def _shingles(words: Column, last: Column) -> Column:
-    """A hash and position of each shingle; where fewer words are left, the shingle is shorter."""
-    return F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("shingle"), i.alias("at")))
+    Rarity is how often the word stands between spaces in all documents; that differs a
+    little from its full count, which changes how much is compared and never what is found.
+    """
+    placed = windows.select("window", F.posexplode("w").alias("at", "word"))
+    spoken = docs.select(F.explode(F.split("text", " ")).alias("word"))
+    counts = spoken.join(placed.select("word").distinct(), "word").groupBy("word").count()
+    rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("word"), "word", "at")
+    return placed.join(counts, "word", "left").groupBy("window").agg(F.min(rarity).alias("r")).select("window", "r.word", "r.at")
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 13) -> DataFrame:
-    """Per row of ``doc_id, text``: how many words lie in occurrences of windows of ``item_id, text``.
+    """How many words of each ``doc_id, text`` row lie in windows of the ``item_id, text`` rows.
 
-    Returns ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``.  An item of fewer
-    words than ``width`` is one window, one without words has none.  A document is
-    contaminated if a twentieth of its words is hit, and at least one.  NULL texts have no
-    words.  Rows that repeat an id are judged by themselves.  Other columns are ignored.
+    Returns ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``: the items with
+    occurring windows are counted, and their sorted ids hashed.  An item of fewer words than
+    ``width`` is one window, one without words has none.  A document is contaminated if at
+    least a twentieth of its words, and one, is hit.  NULL texts have no words.  Rows that
+    repeat an id are judged by themselves.  Other columns are ignored.
     """
     windows = stored(item_windows(items, width), "windows")
-    texts = docs.select(F.col("doc_id"), "text").withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    found = texts.select("row", "text", words_of(_lower(F.col("text"))).alias("w"))
-    found = found.select("row", "text", F.size("w").alias("n_words"), "w")
-    return windows, found
+    probes = stored(rarest_words(windows, docs), "probes")
+    by_word = probes.join(windows.select("window", F.size("w").alias("length")), "window").groupBy("word").agg(
+        F.collect_list(F.struct("window", "at", "length")).alias("windows"))
+    end = docs.sparkSession.range(1).select(F.lit(END).alias("word"), F.lit(None).cast(by_word.schema["windows"].dataType).alias("windows"))
+    wanted = stored(by_word.unionByName(end), "wanted")
+
+    text = F.coalesce("text", F.lit(""))
+    row = ["known", "id", "text_hash"]
+    known, number = F.col("doc_id").isNotNull().alias("known"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id")
+    keyed = docs.select(known, number, F.xxhash64("text").alias("text_hash"), text.alias("text"), text.rlike("^" + SEPARATORS).cast("int").alias("skipped"))
+    words = keyed.select(*row, "skipped", F.posexplode(F.split(F.concat(folded(F.col("text")), F.lit(" " + END)), SEPARATORS)).alias("at", "word"))
+    met = stored(words.join(wanted, "word"), "met")
+    sizes = met.where(F.col("word") == END).select(*row, (F.col("at") - F.col("skipped")).cast("long").alias("n_words"))
+
+    possible = met.select(*row, "skipped", "at", F.explode("windows").alias("w")).select(*row, "skipped", "w.window", "w.length", (F.col("at") - F.col("w.at")).alias("start"))
+    possible = possible.join(sizes.distinct(), row).where("start >= skipped and start + length <= n_words + skipped").distinct()
+    texts = keyed.select(*row, "text").join(possible.select(*row).distinct(), row).groupBy(*row).agg(F.first("text").alias("text"))
+    split = stored(texts.select(*row, F.split(folded(F.col("text")), SEPARATORS).alias("words")), "suspects")
+    found = possible.join(split, row).join(windows.select("window", "w", "items"), "window")
+    found = stored(found.where(F.slice("words", F.col("start") + 1, F.col("length")) == F.col("w")).select(*row, "start", "length", "items"), "found")
+
+    before = F.max(F.col("start") + F.col("length")).over(Window.partitionBy(*row).orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    end = F.col("start") + F.col("length")
+    spans = found.groupBy(*row, "start").agg(F.max("length").alias("length"))
+    hit = spans.select(*row, F.greatest(end - F.greatest("start", F.coalesce(before, F.lit(0))), F.lit(0)).alias("new")).groupBy(*row).agg(F.sum("new").alias("n_hit"))
+    names = found.select(*row, F.explode("items").alias("item")).groupBy(*row).agg(F.sort_array(F.collect_set("item")).alias("names"))
+    judged = sizes.join(hit.join(names, row), row, "left")
+    n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
+    names = F.coalesce("names", F.array().cast("array<string>"))
+    return judged.select(
+        F.when(F.col("known"), F.col("id")).alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.size(names).cast("long").alias("n_items"), F.sha2(F.concat_ws(",", names), 256).alias("items_sha256"),
+        ((n_hit > 0) & (n_hit * 20 >= F.col("n_words"))).alias("contaminated"))
+
+
+def contaminated_documents(spark, folder: str) -> DataFrame:
+    """All ``documents`` searched for 13-word windows of the ``benchmark`` items."""
+    return benchmark_hits(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farpoint.session import run_folder
 
@@ -39,3 +40,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     """The path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def labelled_sample(rows: DataFrame, labels: DataFrame, label: str, most: int, then=lambda rows: rows) -> pa.Table:
+    """At most ``most`` of the ``rows`` that have a non-NULL ``label``, by ``doc_id``, on the driver.
+
+    Which rows are taken depends on a hash of the id alone, so the sample is the same for
+    any layout of the table.  Tasks apply ``then`` to the chosen rows before they are sent.
+    """
+    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).alias("label"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return then(rows.join(stored(chosen, "sample"), "doc_id")).toArrow()

@@ -13,7 +13,7 @@ from farpoint.operators.clustering import centres, squared_distances, with_neare
 from farpoint.operators.quality import dataset_size
 from farpoint.plans import detection as D
 from farpoint.plans import recipes as R
-from farpoint.session import collect_small, model_df, read_table, run_folder, small_or_checkpointed
+from farpoint.session import collect_small, cut_lineage, model_df, read_table, run_folder
 from farpoint.sources.sinks import new_attempt, write_report, write_result
 
 TEST_ID = ["conn_id"]
@@ -93,7 +93,7 @@ def cluster_label_purity(spark: SparkSession, folder: str, k: int = 20, seed: in
         F.min_by(F.when(labelled, F.col("label")), F.when(labelled, F.struct(-F.col("c"), F.col("label")))).alias("top_label"),
         F.coalesce(F.max(F.when(labelled, F.col("c"))), F.lit(0)).cast("long").alias("top_n"),
     ).withColumn("purity", F.col("top_n") / F.col("n"))
-    table = small_or_checkpointed(out)
+    table = collect_small(out)
     feats.release()
     return model_df(table)
 
@@ -117,7 +117,7 @@ def assigned_vs_nearest(spark: SparkSession, folder: str, k: int = 20, seed: int
         F.sum(F.when(F.col("own") > F.col("best"), 1).otherwise(0)).cast("long").alias("n_not_nearest"),
         F.max(F.when(F.col("own") > F.col("best"), gap).otherwise(0.0)).alias("max_gap"),
     )
-    table = small_or_checkpointed(out)
+    table = collect_small(out)
     feats.release()
     return model_df(table)
 
@@ -324,8 +324,8 @@ def detection_by_recipe(spark: SparkSession, folder: str, k: int = 20, seed: int
             detector = D.fit_detector(prepared[rec.spec], rec, k, seed)
             scored = detector.score(test).select(F.lit(name).alias("recipe"), "conn_id", "anomaly")
             # Materialised now: the persisted features are released before the result is read.
-            flagged_parts.append(model_df(small_or_checkpointed(scored.where("anomaly = 1").select("recipe", "conn_id"))))
-            count_parts.append(model_df(small_or_checkpointed(scored.groupBy("recipe").agg(
+            flagged_parts.append(cut_lineage(scored.where("anomaly = 1").select("recipe", "conn_id")))
+            count_parts.append(model_df(collect_small(scored.groupBy("recipe").agg(
                 F.count(F.lit(1)).alias("n_scored"), F.sum("anomaly").cast("long").alias("n_flagged")))))
     finally:
         for feats in prepared.values():

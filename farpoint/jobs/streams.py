@@ -118,13 +118,12 @@ def stream_run_reports(spark: SparkSession, folder: str, out: str | None = None)
 
 def merge_records_by_id(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Upsert daily batches of both tables into one table keyed by (source, conn_id)."""
-    from farpoint.plans.merge import daily_batches, merge_batch, read_merged
+    from farpoint.plans.merge import merge_daily, read_merged
 
     out = out or run_folder(spark, "merge_records_by_id")
     train = read_table(spark, folder, "conn_train").select(F.lit("train").alias("source"), *TABLE_COLUMNS)
     test = read_table(spark, folder, "conn_test").select(F.lit("test").alias("source"), *TABLE_COLUMNS)
-    for ordinal, batch in daily_batches([train, test], "recv_ts"):
-        merge_batch(batch, out, ordinal)
+    merge_daily([train, test], out, "recv_ts")
     return read_merged(spark, out, ["source", "conn_id"]).select("source", *TABLE_COLUMNS)
 
 

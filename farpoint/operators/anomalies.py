@@ -49,9 +49,8 @@ def attack_lookup(attack_types: DataFrame) -> DataFrame:
 def attack_category(scored: DataFrame, attack_types: DataFrame) -> DataFrame:
     """Adds ``category``: normal, the attack type's category, or unknown."""
     lookup = attack_lookup(attack_types)
-    small = collect_small(lookup)
     keyed = scored.withColumn("attack_key", label_key("label"))
-    joined = join_model(keyed, small if small is not None else lookup, "attack_key", "left")
+    joined = keyed.join(lookup, "attack_key", "left")
     return joined.withColumn(
         "category",
         F.when(F.col("attack_key") == "normal", F.lit("normal"))
@@ -110,11 +109,11 @@ def quantile_thresholds(train_scored: DataFrame, test_scored: DataFrame, profile
     """
     qs = train_scored.groupBy("prediction").agg(F.percentile_approx("dist", q, accuracy).alias("threshold_q"))
     qsmall = collect_small(qs)
-    above = join_model(test_scored.select("prediction", "dist"), qsmall if qsmall is not None else qs, "prediction")
+    above = join_model(test_scored.select("prediction", "dist"), qsmall, "prediction")
     counts = above.where((F.col("dist") > F.col("threshold_q")) & ~F.isnan("dist")).groupBy("prediction").agg(
         F.count(F.lit(1)).alias("n_flagged")
     )
-    out = profile.select("prediction", "n").join(qsmall.df if qsmall is not None else qs, "prediction", "left")
+    out = profile.select("prediction", "n").join(qsmall.df, "prediction", "left")
     return out.join(counts, "prediction", "left").select(
         "prediction", "n", "threshold_q", F.coalesce("n_flagged", F.lit(0)).cast("long").alias("n_flagged")
     )

@@ -75,13 +75,11 @@ class Vocabulary:
         return len(self.labels[column])
 
 
-def fit_vocabulary(df: DataFrame, columns, max_values: int = 200_000) -> Vocabulary:
+def fit_vocabulary(df: DataFrame, columns) -> Vocabulary:
     """Count each category over ``df`` (copies count) and order the values."""
     if not columns:
         return Vocabulary({})
-    table = collect_small(category_counts(df, columns), max_rows=max_values)
-    if table is None:
-        raise ValueError(f"more than {max_values} category values: too many for one-hot blocks")
+    table = collect_small(category_counts(df, columns))
     labels: dict[str, list[str]] = {c: [] for c in columns}
     for row in sorted(table.rows, key=lambda r: (r.column_name, r.idx)):
         labels[row.column_name].append(row.value)
@@ -113,7 +111,7 @@ def feature_stages(spec: FeatureSpec, vocab: Vocabulary, output: str = "features
             )
         stages.append(OneHotEncoder(inputCols=idx_cols, outputCols=blocks, dropLast=False))
     assembled = f"{output}__raw" if spec.scale else output
-    stages.append(VectorAssembler(inputCols=list(spec.numeric) + blocks, outputCol=assembled))
+    stages.append(VectorAssembler(inputCols=list(spec.numeric) + blocks, outputCol=assembled, handleInvalid="keep"))
     if spec.scale:
         stages.append(StandardScaler(inputCol=assembled, outputCol=output, withStd=True, withMean=False))
     return stages
@@ -126,6 +124,13 @@ def fit_features(train: DataFrame, spec: FeatureSpec, vocab: Vocabulary | None =
     return Pipeline(stages=feature_stages(spec, vocab, output)).fit(train)
 
 
+def finite(df: DataFrame, columns) -> DataFrame:
+    """Rows without NaN in these columns: models can neither learn from others nor place them."""
+    for c in columns:
+        df = df.where(~F.isnan(F.col(c).cast("double")))
+    return df
+
+
 def usable(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Rows the spec can encode: no NULL numeric value and no NULL category."""
     return complete(df, spec.input_columns)

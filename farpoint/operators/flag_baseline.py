@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from farpoint.functions import sql as S
 from farpoint.operators.scoring import flag_column, profile_from_distances, score_from_profile
 from farpoint.schema import NUMERIC_COLUMNS
-from farpoint.session import SmallTable, join_model, model_df, small_or_checkpointed
+from farpoint.session import SmallTable, collect_small, join_model, model_df
 
 KEY = "flag"
 
@@ -82,7 +82,7 @@ def fit_flag_baseline(train: DataFrame) -> FlagBaseline:
         "n",
         F.expr("array(" + ", ".join(S.ident(c) for c in NUMERIC_COLUMNS) + ")").alias("centroid"),
     )
-    centroids = small_or_checkpointed(ranked)
+    centroids = collect_small(ranked)
     k = len(centroids) if isinstance(centroids, SmallTable) else centroids.count()
     return FlagBaseline(centroids, k)
 
@@ -111,7 +111,7 @@ class ThresholdModel:
 def fit_threshold_model(train: DataFrame) -> ThresholdModel:
     """Fit the flag baseline and materialise its k-row training profile."""
     baseline = fit_flag_baseline(train)
-    return ThresholdModel(baseline, small_or_checkpointed(baseline.profile(train)))
+    return ThresholdModel(baseline, collect_small(baseline.profile(train)))
 
 
 def clustering_score(model: ThresholdModel) -> DataFrame:

@@ -25,7 +25,8 @@ def profile_from_distances(scored: DataFrame, k: int, extra: DataFrame | None =
         F.max("dist").alias("threshold"),
     )
     ids = spark.range(k).select(F.col("id").cast("int").alias("prediction"))
-    prof = ids.join(F.broadcast(agg) if k <= 100_000 else agg, "prediction", "left").select(
+    # One row per cluster, like the model that the driver holds.
+    prof = ids.join(F.broadcast(agg), "prediction", "left").select(
         "prediction",
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         F.coalesce("mean_dist", F.lit(0.0)).alias("mean_dist"),

@@ -20,7 +20,7 @@ from farpoint.operators.scoring import flag_column
 from farpoint.plans.recipes import FittedRecipe, PreparedFeatures, Recipe, fit, known_categories, prepare
 from farpoint.functions import sql as S
 from farpoint.schema import LABEL_COLUMN
-from farpoint.session import SmallTable, join_model, model_df, small_or_checkpointed
+from farpoint.session import SmallTable, collect_small, join_model, model_df
 from farpoint.sources.sinks import write_anomalies_json
 
 
@@ -46,7 +46,7 @@ class Detector:
 
 def fit_detector(features: PreparedFeatures, rec: Recipe, k: int, seed: int = 1) -> Detector:
     fitted = fit(features, rec, k, seed)
-    return Detector(fitted, small_or_checkpointed(fitted.profile()))
+    return Detector(fitted, collect_small(fitted.profile()))
 
 
 @dataclass
@@ -117,7 +117,7 @@ class LoadedDetector:
     d: int
 
     def score(self, df: DataFrame) -> DataFrame:
-        usable = FX.complete(df, self.spec_numeric + self.spec_categorical)
+        usable = FX.finite(FX.complete(df, self.spec_numeric + self.spec_categorical), self.spec_numeric)
         for c in self.spec_categorical:
             usable = usable.where(F.col(c).isin(self.vocab[c]))
         predicted = self.pipeline.transform(usable)
@@ -133,7 +133,7 @@ def load_detector(spark: SparkSession, folder: str) -> LoadedDetector:
     from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 
     pipeline = PipelineModel.load(f"{folder}/model")
-    profile = small_or_checkpointed(spark.read.parquet(f"{folder}/profile"))
+    profile = collect_small(spark.read.parquet(f"{folder}/profile"))
     vocab, cats, numeric = {}, [], []
     for stage in pipeline.stages:
         if isinstance(stage, StringIndexerModel):
@@ -141,7 +141,8 @@ def load_detector(spark: SparkSession, folder: str) -> LoadedDetector:
             vocab[stage.getInputCol()] = list(stage.labels)
         if isinstance(stage, VectorAssembler):
             numeric = [c for c in stage.getInputCols() if not c.endswith("__vec")]
-    d = len(numeric) + sum(len(v) for v in vocab.values())
+    kept = sum(isinstance(s, StringIndexerModel) and s.getHandleInvalid() == "keep" for s in pipeline.stages)
+    d = len(numeric) + sum(len(v) for v in vocab.values()) + kept
     return LoadedDetector(pipeline, profile, numeric, cats, vocab, d)
 
 

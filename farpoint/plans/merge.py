@@ -10,7 +10,8 @@ the key.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,16 +19,15 @@ from pyspark.sql import functions as F
 from farpoint.functions.time import utc_day
 
 
-def daily_batches(sources: Sequence[DataFrame], ts_col: str) -> Iterator[tuple[int, DataFrame]]:
-    """(batch number, rows) per UTC day of ``ts_col``; within a day, sources in the given order."""
-    union = None
-    for df in sources:
-        days = df.select(utc_day(ts_col).alias("d")).distinct()
-        union = days if union is None else union.unionByName(days)
-    ordered = sorted(r.d for r in union.distinct().collect() if r.d is not None)
-    for i, day in enumerate(ordered):
-        for j, df in enumerate(sources):
-            yield i * len(sources) + j, df.where(utc_day(ts_col) == F.lit(day))
+def merge_daily(sources: Sequence[DataFrame], root: str, ts_col: str) -> None:
+    """Merge each UTC day of ``ts_col`` as a batch, within a day the sources in the given order.
+
+    All batches are written in one pass over the sources.  Rows without a time are left out.
+    """
+    day = F.unix_date(utc_day(ts_col))
+    numbered = [df.where(F.col(ts_col).isNotNull()).withColumn("batch", day * len(sources) + j) for j, df in enumerate(sources)]
+    rows = reduce(DataFrame.unionByName, numbered).withColumn("attempt", F.lit(uuid.uuid4().hex))
+    rows.write.mode("append").partitionBy("batch", "attempt").parquet(root)
 
 
 def merge_batch(batch: DataFrame, root: str, number: int) -> None:

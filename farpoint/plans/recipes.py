@@ -23,7 +23,7 @@ from farpoint.operators import features as FX
 from farpoint.operators.clustering import centroid_table, estimator
 from farpoint.operators.quality import sample_rows
 from farpoint.operators.scoring import profile_from_distances, score_from_profile
-from farpoint.session import SmallTable, collect_small, join_model, small_or_checkpointed, spread
+from farpoint.session import SmallTable, collect_small, join_model, spread
 
 
 @dataclass(frozen=True)
@@ -75,10 +75,11 @@ class PreparedFeatures:
 
 
 def known_categories(df: DataFrame, spec: FX.FeatureSpec, vocab: FX.Vocabulary) -> DataFrame:
-    """Usable rows whose categories all occur in the training vocabulary."""
-    out = FX.usable(df, spec)
+    """Usable rows without NaN whose categories occur in the training vocabulary, or have the slot for unseen ones."""
+    out = FX.finite(FX.usable(df, spec), spec.numeric)
     for c in spec.categorical:
-        out = out.where(F.col(c).isin(vocab.labels[c]))
+        if spec.unseen != "keep":
+            out = out.where(F.col(c).isin(vocab.labels[c]))
     return out
 
 
@@ -87,17 +88,17 @@ def prepare(train: DataFrame, spec: FX.FeatureSpec, keep: list[str] | None = Non
     """Fit the feature stages on the usable training rows and persist their vectors.
 
     The vocabulary is counted over every training row (copies count); rows with a
-    NULL feature or category are left out and counted in ``skipped``.
+    NULL or NaN feature or a NULL category are left out and counted in ``skipped``.
     """
     if vocab is None:
         vocab = FX.fit_vocabulary(train, spec.categorical)
-    rows = FX.usable(train, spec)
+    rows = FX.finite(FX.usable(train, spec), spec.numeric)
     stages = FX.fit_features(rows, spec, vocab)
     keep = keep if keep is not None else [c for c in train.columns if c not in spec.input_columns]
     vectors = spread(stages.transform(rows).select(*keep, *spec.input_columns, "features"))
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     n_rows = vectors.count()
-    d = len(FX.dimension_names(spec, vocab))
+    d = len(FX.dimension_names(spec, vocab, extra_slot=spec.unseen == "keep"))
     skipped = train.count() - n_rows
     return PreparedFeatures(spec, vocab, stages, vectors, d, skipped)
 
@@ -180,9 +181,9 @@ def run(features: PreparedFeatures, rec: Recipe, k: int, seed: int = 1) -> RunRe
     """Fit, profile every usable training row and score: one timed run."""
     started = time.perf_counter()
     fitted = fit(features, rec, k, seed)
-    profile = small_or_checkpointed(fitted.profile())
+    profile = collect_small(fitted.profile())
     prof_df = profile.df if isinstance(profile, SmallTable) else profile
     row = score_from_profile(prof_df, k).collect()[0]
     duration = time.perf_counter() - started
     return RunResult(rec.name, k, prof_df, float(row.score), int(row.n_nonempty), duration,
-                     datetime.now(timezone.utc).replace(tzinfo=None), fitted)
+                     datetime.now(timezone.utc), fitted)

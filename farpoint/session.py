@@ -15,10 +15,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Model-sized tables (centres, profiles, vocabularies) are broadcast when their
-# measured size stays below this many bytes; larger ones are joined by shuffle.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
@@ -80,62 +76,36 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 class SmallTable:
-    """A model-sized table held on the driver after a measured size check.
-
-    ``collect_small`` returns one when the rows fit within ``max_rows`` and the byte
-    limit; joins against it are then broadcast.  Otherwise callers keep the
-    distributed table and let Spark shuffle.
-    """
+    """A model table held on the driver; joins against it are broadcast."""
 
-    def __init__(self, df: DataFrame, rows: list, approx_bytes: int):
+    def __init__(self, df: DataFrame, rows: list):
         self.df = df
         self.rows = rows
-        self.approx_bytes = approx_bytes
 
     def __len__(self) -> int:
         return len(self.rows)
 
 
-def _row_bytes(row) -> int:
-    size = 0
-    for value in row:
-        if isinstance(value, (list, tuple)):
-            size += 8 * len(value) + 16
-        elif isinstance(value, str):
-            size += len(value) + 16
-        else:
-            size += 8
-    return size
-
+def collect_small(df: DataFrame) -> SmallTable:
+    """A model table on the driver: one row per cluster, flag or category value.
 
-def collect_small(df: DataFrame, max_rows: int = 100_000, limit_bytes: int = BROADCAST_LIMIT_BYTES):
-    """Collect ``df`` to the driver if it is provably small, else return ``None``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    approx = sum(_row_bytes(r) for r in rows)
-    if approx > limit_bytes:
-        return None
-    local = df.sparkSession.createDataFrame(rows, df.schema)
-    return SmallTable(local, rows, approx)
+    Its size follows from the model, which the driver holds anyway, and not from the
+    number of data rows.  Never use it for rows of data.
+    """
+    rows = df.collect()
+    return SmallTable(df.sparkSession.createDataFrame(rows, df.schema), rows)
 
 
 def model_df(model) -> DataFrame:
-    """The DataFrame behind a model table, whether size-checked or distributed."""
+    """The DataFrame behind a table, whether held on the driver or distributed."""
     return model.df if isinstance(model, SmallTable) else model
 
 
 def join_model(big: DataFrame, model, on, how: str = "inner", columns=None) -> DataFrame:
-    """Join ``big`` to a model table: broadcast when size-checked, shuffle otherwise."""
+    """Join ``big`` to a model table: broadcast if the driver holds it, else as Spark chooses."""
     right = model_df(model)
     if columns is not None:
         right = right.select(*columns)
     if isinstance(model, SmallTable):
         right = F.broadcast(right)
     return big.join(right, on, how)
-
-
-def small_or_checkpointed(df: DataFrame, max_rows: int = 100_000):
-    """A size-checked driver copy of ``df``, or a checkpoint of it when it is too big."""
-    small = collect_small(df, max_rows=max_rows)
-    return small if small is not None else cut_lineage(df)

@@ -28,7 +28,7 @@ RECIPES: list[str] = [recipe for _, recipe in TECHNIQUES]
 TITLE_OF: dict[str, str] = {recipe: title for title, recipe in TECHNIQUES}
 
 # A decimal number with optional exponent, or NaN.
-NUMBER = r"^[+-]?(NaN|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+NUMBER = r"^[+-]?(NaN|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 
 def title(recipe: str, k: int) -> str:

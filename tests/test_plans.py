@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from farpoint.jobs import baseline
 from farpoint.plans import detection as D
 from farpoint.plans import recipes as R
@@ -64,3 +66,20 @@ def test_baseline_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(" in plan
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "label" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_nan_rows_neither_stop_detection_nor_flag(spark):
+    from farpoint.operators.features import FeatureSpec
+
+    nan = float("nan")
+    train = spark.createDataFrame([(i, float(i % 3), 1.0) for i in range(30)] + [(30, nan, 1.0)], "id long, a double, b double")
+    test = spark.createDataFrame([(1, 1.0, 1.0), (2, nan, 1.0), (3, 90.0, 1.0), (4, None, 1.0)], "id long, a double, b double")
+    found = D.detect_outliers(train, test, FeatureSpec(numeric=("a", "b")), k=2, keep=["id"])
+    assert [r.id for r in found.anomalies.select("id").collect()] == [3]
+
+
+def test_vocabularies_have_no_limit(spark):
+    from farpoint.operators.features import fit_vocabulary
+
+    rows = spark.range(210_000).select(F.col("id").cast("string").alias("name"))
+    assert fit_vocabulary(rows, ["name"]).size("name") == 210_000

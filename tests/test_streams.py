@@ -60,15 +60,8 @@ def test_late_rows_across_micro_batches(spark, sf001, scratch_dir):
 
 
 def test_merge_rerun_is_harmless(spark, sf001, scratch_dir):
-    from farpoint.plans.merge import daily_batches, merge_batch, read_merged
-    from farpoint.schema import TABLE_COLUMNS
-
     out = os.path.join(scratch_dir, "merged")
     first = sorted(streams.merge_records_by_id(spark, sf001, out=out).collect())
-    train = spark.read.parquet(os.path.join(sf001, "conn_train.parquet")).select(F.lit("train").alias("source"), *TABLE_COLUMNS)
-    test = spark.read.parquet(os.path.join(sf001, "conn_test.parquet")).select(F.lit("test").alias("source"), *TABLE_COLUMNS)
-    number, batch = next(iter(daily_batches([train, test], "recv_ts")))
-    merge_batch(batch, out, number)
-    again = sorted(read_merged(spark, out, ["source", "conn_id"]).select("source", *TABLE_COLUMNS).collect())
+    again = sorted(streams.merge_records_by_id(spark, sf001, out=out).collect())
     assert first == again
     assert len(first) == len({(r.source, r.conn_id) for r in first})

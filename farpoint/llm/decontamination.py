@@ -67,7 +67,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 13) -> DataFr
     text = F.coalesce("text", F.lit(""))
     row = ["known", "id", "text_hash"]
     known, number = F.col("doc_id").isNotNull().alias("known"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id")
-    keyed = docs.select(known, number, F.xxhash64("text").alias("text_hash"), text.alias("text"), text.rlike("^" + SEPARATORS).cast("int").alias("skipped"))
+    keyed = docs.select(known, number, F.xxhash64("text").alias("text_hash"), text.alias("text"), text.rlike(rf"^(\z|{SEPARATORS})").cast("int").alias("skipped"))
     words = keyed.select(*row, "skipped", F.posexplode(F.split(F.concat(folded(F.col("text")), F.lit(" " + END)), SEPARATORS)).alias("at", "word"))
     met = stored(words.join(wanted, "word"), "met")
     sizes = met.where(F.col("word") == END).select(*row, (F.col("at") - F.col("skipped")).cast("long").alias("n_words"))

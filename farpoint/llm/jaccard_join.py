@@ -87,8 +87,8 @@ def _shared(postings: DataFrame) -> DataFrame:
 def _profiles(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Per set that may have a partner: its shared tokens, rarest first, and the prefix it is found by.
 
-    Columns ``set, n, e`` (number of shared tokens), ``tokens, prefix, m`` (shared prefix
-    tokens that a partner needs).
+    Columns ``set, n, e`` (number of shared tokens), ``centre`` (how many sets have its
+    tokens, on average), ``tokens, prefix, m`` (shared prefix tokens that a partner needs).
     """
     grouped = shared.groupBy("set").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("found")).join(sizes, "set")
     grouped = grouped.where(F.size("found") * 100 >= F.col("n") * percent)
@@ -98,7 +98,7 @@ def _profiles(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
             found, sizes = batch.column("found"), batch.column("n").to_pylist()
             ends = found.offsets.to_numpy()
             dfs, tokens = (found.values.field(k).to_numpy() for k in (0, 1))
-            prefixes, needed = [], []
+            prefixes, needed, centre = [], [], []
             for a, b, n in zip(ends[:-1], ends[1:], sizes):
                 overlap = -(-percent * n // 100)
                 skipped = int(b - a) - overlap
@@ -106,11 +106,12 @@ def _profiles(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
                 m = int(np.argmin(met * (1 + n / np.arange(1, len(met) + 1)))) + 1
                 prefixes.append(tokens[a : a + skipped + m])
                 needed.append(m)
+                centre.append(dfs[a:b].sum() / n)
             lists = pa.ListArray.from_arrays(found.offsets, pa.array(tokens))
-            columns = [batch.column("set"), batch.column("n"), pa.array(np.diff(ends).astype(np.int64)), lists, _lists(prefixes), pa.array(needed, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["set", "n", "e", "tokens", "prefix", "m"])
+            columns = [batch.column("set"), batch.column("n"), pa.array(np.diff(ends).astype(np.int64)), pa.array(centre, pa.float64()), lists, _lists(prefixes), pa.array(needed, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["set", "n", "e", "centre", "tokens", "prefix", "m"])
 
-    return stored(grouped.mapInArrow(choose, "set long, n long, e long, tokens array<long>, prefix array<long>, m long"), "profiles")
+    return stored(grouped.mapInArrow(choose, "set long, n long, e long, centre double, tokens array<long>, prefix array<long>, m long"), "profiles")
 
 
 def _similar(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
@@ -118,18 +119,23 @@ def _similar(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough; tokens that only one set has can't be in common."""
+    """The pairs ``a, b`` whose sets are similar enough; tokens that only one set has can't be in common.
+
+    Sets are compared only if their prefixes share as many tokens as one of the two needs.
+    """
     for side in ("a", "b"):
-        pairs = pairs.join(profiles.select(F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("tokens").alias(f"tokens_{side}")), side)
+        pairs = pairs.join(profiles.select(F.col("set").alias(side), F.col("n").alias(f"n_{side}"), *(F.col(c).alias(f"{c}_{side}") for c in ("tokens", "prefix", "m"))), side)
+    pairs = pairs.where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("m_a", "m_b"))
     overlap = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return pairs.where(_similar(overlap, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
 def _links(profiles: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` that connect exactly the sets which similar pairs connect."""
-    postings = profiles.select("set", "n", "e", "m", F.explode("prefix").alias("token"))
-    central = F.struct(F.col("e") / F.col("n"), "n", "set")
-    hubs = postings.groupBy("token").agg(F.max(central)["set"].alias("hub"))
+    # If a token is the first that two sets share, they have no more in common than what follows it.
+    postings = profiles.select("set", "n", "centre", "e", F.posexplode("prefix").alias("at", "token"))
+    postings = postings.select("set", "n", "centre", "token", (F.col("e") - F.col("at")).alias("rest"))
+    hubs = postings.groupBy("token").agg(F.max(F.struct("centre", "set"))["set"].alias("hub"))
     near = postings.select("set", "token").join(hubs, "token").where("set <> hub").groupBy("set", "hub").count()
     near = near.groupBy("set").agg(F.max(F.struct("count", "hub"))["hub"].alias("b")).withColumnRenamed("set", "a")
     links = stored(_verified(near, profiles, percent), "near")
@@ -138,16 +144,14 @@ def _links(profiles: DataFrame, percent: int) -> DataFrame:
     grouped = postings.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     grouped = stored(grouped, "grouped")
     tokens = grouped.groupBy("token").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least"), F.max(F.struct(F.col("e") / F.col("n"), "n", "root"))["root"].alias("main"))
+        F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least"), F.max(F.struct("centre", "root"))["root"].alias("main"))
     mixed = grouped.join(tokens.where("low < high").drop("low", "high"), "token")
-    others = mixed.where(F.col("root") != F.col("main")).where(_similar(F.col("e"), F.col("n"), F.col("least"), percent))
+    others = mixed.where(F.col("root") != F.col("main")).where(_similar(F.col("rest"), F.col("n"), F.col("least"), percent))
     a, b = others.alias("a"), mixed.alias("b")
-    overlap = F.least("a.e", "b.e")
+    overlap = F.least("a.rest", "b.rest")
     pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") != F.col("b.root")) & _similar(overlap, F.col("a.n"), F.col("b.n"), percent))
     low, high = F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")
-    pairs = pairs.select(low, high, F.least("a.m", "b.m").alias("m"), "a.token").distinct()
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("met"), F.min("m").alias("m")).where("met >= m")
-    return links.unionByName(_verified(pairs.select("a", "b"), profiles, percent))
+    return links.unionByName(_verified(pairs.select(low, high).distinct(), profiles, percent))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -108,10 +108,10 @@ def assigned_vs_nearest(spark: SparkSession, folder: str, k: int = 20, seed: int
     rows = fitted.model.transform(feats.rows).select("prediction", sq.alias("sq"))
     rows = rows.select(
         "prediction",
-        F.element_at("sq", F.col("prediction") + 1).alias("own"),
-        F.array_min("sq").alias("best"),
+        F.sqrt(F.element_at("sq", F.col("prediction") + 1)).alias("own"),
+        F.sqrt(F.array_min("sq")).alias("best"),
     )
-    gap = F.sqrt("own") - F.sqrt("best")
+    gap = F.col("own") - F.col("best")
     out = rows.groupBy("prediction").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("own") > F.col("best"), 1).otherwise(0)).cast("long").alias("n_not_nearest"),

@@ -1,11 +1,17 @@
 """Keep or reject documents by simple text statistics, with cutoffs that protect good documents.
 
 Each rule rejects documents whose rate of symbols, repeated lines or repeated words lies
-above a cutoff.  A cutoff is used only if documents labelled good show that it rejects few
+above a cutoff.  Cutoffs are used only if documents labelled good show that they reject few
 of them: in each language the exact binomial test must rule out, at a given error
-probability, that the rule rejects a greater share than allowed.  That probability is
-divided by the number of tests made (Bonferroni), so all chosen cutoffs hold at once.
-Where labels are too few to prove a cutoff, the rule rejects nothing.
+probability, that a greater share than allowed is rejected.
+
+Cutoffs are tested from loose to strict up to the first failure, so the number of cutoffs
+does not divide the error probability (fixed-sequence testing); the number of languages does.
+One sequence tests a common cutoff of all rules against the whole allowed share: with four
+languages about 220 good documents can prove it.  Three more test each rule alone against a third of
+the share, which takes some 1,200 documents but finds each rule's own cutoff.  Both results
+hold at once, and each language gets the one that rejects more of its documents.  Where
+labels are too few for either, nothing is rejected.
 """
 
 from __future__ import annotations
@@ -22,6 +28,8 @@ SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 SYMBOLS = "#*$%&|<>"
 RULES = {"symbols": "n_symbols / n_words", "lines": "n_dup_lines / n_words", "repeats": "n_repeat_words / n_words"}
 CUTOFFS = [0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45]
+# The part of the error probability that goes to the common cutoff; the single rules share the rest.
+COMMON_PART = 0.9
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -90,20 +98,36 @@ def _tail(n: Column, k: Column, rate: float) -> Column:
     return F.when(k >= n * rate, F.lit(1.0)).otherwise(F.aggregate(steps, start, add, lambda s: s["total"]))
 
 
-def certified_cutoffs(good: DataFrame, allowed: float, error: float) -> DataFrame:
+def _above(cutoffs: str) -> Column:
+    """Whether a document lies above any of the ``cutoffs``, a struct with a field for each rule."""
+    return F.greatest(*(F.coalesce(F.expr(f"{rate} > {cutoffs}.max_{rule}"), F.lit(False)) for rule, rate in RULES.items()))
+
+
+def certified_cutoffs(good: DataFrame, allowed: float, error: float, docs: DataFrame | None = None) -> DataFrame:
     """Per ``stratum`` the least proven cutoff of each rule, from statistics of good documents.
 
     ``allowed`` is the share of good documents that all rules together may reject, ``error``
-    the probability that any chosen cutoff rejects more than its part of that.
+    the probability that the cutoffs of any stratum reject more.  Of a stratum's common and
+    single cutoffs those are taken that reject more of ``docs``, or of ``good`` without them.
     """
-    rates = F.array(*(F.struct(F.lit(rule).alias("rule"), F.expr(rate).alias("rate")) for rule, rate in RULES.items()))
+    tested = RULES | {"common": f"greatest({', '.join(RULES.values())})"}
+    rates = F.array(*(F.struct(F.lit(rule).alias("rule"), F.expr(rate).alias("rate")) for rule, rate in tested.items()))
     cutoffs = F.array(*map(F.lit, CUTOFFS))
     tests = good.select("stratum", F.inline(rates)).groupBy("stratum", "rule").agg(
         F.count("*").alias("n"), F.array(*(F.count_if(F.col("rate") > c) for c in CUTOFFS)).alias("rejected"))
     tests = tests.select("stratum", "rule", "n", F.inline(F.arrays_zip(cutoffs.alias("cutoff"), F.col("rejected"))).alias("cutoff", "k"))
-    made = good.select("stratum").distinct().agg((F.count("*") * len(RULES) * len(CUTOFFS)).alias("made"))
-    proven = tests.join(F.broadcast(made)).where(_tail(F.col("n"), F.col("k"), allowed / len(RULES)) * F.col("made") <= error)
-    return proven.groupBy("stratum").agg(*(F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"max_{rule}") for rule in RULES))
+    strata = good.select("stratum").distinct().agg(F.count("*").alias("strata"))
+    n, k = F.col("n"), F.col("k")
+    # A looser cutoff rejects no more, so all those before the least proven one are proven too.
+    chance = F.when(F.col("rule") == "common", _tail(n, k, allowed) / COMMON_PART).otherwise(_tail(n, k, allowed / len(RULES)) * len(RULES) / (1 - COMMON_PART))
+    proven = tests.join(F.broadcast(strata)).where(chance * F.col("strata") <= error)
+    least = lambda rule: F.min(F.when(F.col("rule") == rule, F.col("cutoff")))
+    found = stored(proven.groupBy("stratum").agg(
+        F.struct(*(least(rule).alias(f"max_{rule}") for rule in RULES)).alias("single"),
+        F.struct(*(least("common").alias(f"max_{rule}") for rule in RULES)).alias("common")), "proven")
+    counts = (docs or good).join(found, "stratum").groupBy("stratum", "single", "common").agg(
+        F.count_if(_above("single")).alias("by_single"), F.count_if(_above("common")).alias("by_common"))
+    return counts.select("stratum", F.when(F.col("by_common") > F.col("by_single"), F.col("common")).otherwise(F.col("single")).alias("cutoffs")).select("stratum", "cutoffs.*")
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, allowed: float = 0.02, error: float = 0.05) -> DataFrame:
@@ -118,9 +142,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame, allowed: float = 0.02, e
     stats = text_statistics(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("stratum")))
     stats = stored(stats.withColumn("base_failed", (n < 50) | (repeated * 100 > n * 50)), "statistics")
     good = stats.where("not base_failed").join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    judged = stats.join(stored(certified_cutoffs(good, allowed, error), "cutoffs"), "stratum", "left")
-    above = [F.coalesce(F.expr(f"{rate} > max_{rule}"), F.lit(False)) for rule, rate in RULES.items()]
-    kept = F.when(F.col("base_failed"), False).otherwise(~(above[0] | above[1] | above[2]))
+    cutoffs = certified_cutoffs(good, allowed, error, stats.where("not base_failed"))
+    judged = stats.join(stored(cutoffs.select("stratum", F.struct(*(f"max_{rule}" for rule in RULES)).alias("cutoffs")), "cutoffs"), "stratum", "left")
+    kept = F.when(F.col("base_failed"), False).otherwise(~_above("cutoffs"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"))
 
 

@@ -101,6 +101,15 @@ def test_cutoffs_need_proof(spark):
     assert quality_rules.certified_cutoffs(many, 0.02, 0.05).collect()[0].asDict() == {"stratum": "en", "max_symbols": 0.15, "max_lines": 0.01, "max_repeats": 0.01}
 
 
+def test_small_languages_get_cutoffs(spark):
+    """In each of four languages 250 good documents suffice to reject made-up texts full of symbols."""
+    words = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, words + " #|$" * 20 * (i >= 1000), "abcd"[i % 4], int(i < 1000)) for i in range(1040)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    judged = quality_rules.judge_documents(docs, docs.where("doc_id < 1000")).collect()
+    assert {r.doc_id for r in judged if r.kept} == set(range(1000))
+
+
 def _ids(text: str | None, end: int) -> list[int]:
     return [*Tokenizer.from_file(tokenizer_file()).encode(text or "", add_special_tokens=False).ids, end]
 

@@ -4,6 +4,10 @@ A page is cut into blocks wherever a paragraph, heading, list item or other box
 ends.  A decision tree tells article text from the rest by each block's word count and
 link density, those of its neighbours, and the kind of element around it.  The tree is
 trained on the small table ``EXAMPLES`` each time a job starts.
+
+Boxes named after sidebars, comments and the like are left out.  Such names also stand on
+wrappers of whole pages, so an article or main element inside starts afresh, and a page
+without any other text is read again with its outermost named boxes taken as plain ones.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from farpoint.session import read_table
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|noscript|template|svg|iframe|object|head)\b.*?(?:</(?P=raw)\s*>|\Z)
+      | <(?P<raw>script|style|noscript|template|svg|iframe|object|title)\b.*?(?:</(?P=raw)\s*>|\Z)
       | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)
       | </?[a-z][^>]*+(?:>|\Z) | <[!?/][^>]*+(?:>|\Z)""",
     re.X | re.S | re.I,
@@ -29,6 +33,10 @@ MARKUP = re.compile(
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 BOXES = set("article main section div ul ol dl table nav header footer aside form fieldset dialog menu button select textarea figure".split())
 ASIDE = set("nav footer aside form fieldset dialog menu button select textarea".split())
+# An article in one of these is a teaser; other marks can come from a wrapper of the page.
+FIRM = set("nav footer aside dialog menu button select textarea".split())
+# Words that a named box must hold to be taken for a wrapper; notices have fewer.
+WRAPPED_WORDS = 100
 ASIDE_NAMES = re.compile(
     r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|menu|nav\w*|sidebar|footer|comment\w*|repl(?:y|ies)
       |respond|disqus|cookies?|consent|notices?|alert|newsletter|subscri\w*|shar(?:e|ing)|social|related|recommend\w*|breadcrumbs?|pagination|popup|modal
@@ -92,17 +100,21 @@ def decide(tree: Split | int, row: tuple) -> int:
 
 
 def blocks(page: str) -> list[tuple[str, int, int, int, float]]:
-    """The page's blocks in order: text, aside, article, words and link density."""
+    """The page's blocks in order: text, aside, article, words and link density.
+
+    ``aside`` is the number of named boxes around the block, or ``len(page)`` in an element that is always aside.
+    """
     found, text, linked = [], [], 0
-    boxes: list[tuple[str, bool, bool]] = []
+    boxes: list[tuple[str, int, bool]] = []
     in_link = False
+    home: list[tuple | None] = []  # the box around the first article; articles in other named boxes are teasers
 
     def close() -> None:
         nonlocal linked
         words = html.unescape("".join(text)).split()
         if words:
-            _, aside, article = boxes[-1] if boxes else ("", False, False)
-            found.append((" ".join(words), int(aside), int(article), len(words), min(1.0, linked / len(words))))
+            _, aside, article = boxes[-1] if boxes else ("", 0, False)
+            found.append((" ".join(words), aside, int(article), len(words), min(1.0, linked / len(words))))
         text.clear()
         linked = 0
 
@@ -133,8 +145,16 @@ def blocks(page: str) -> list[tuple[str, int, int, int, float]]:
             if depth is not None:
                 del boxes[depth:]
         elif not m["attributes"].endswith("/"):
-            _, aside, article = boxes[-1] if boxes else ("", False, False)
-            aside = aside or tag in ASIDE or (tag == "header" and not article) or bool(ASIDE_NAMES.search(m["attributes"]))
+            _, aside, article = boxes[-1] if boxes else ("", 0, False)
+            around = boxes[-1] if boxes else None
+            if tag in ("article", "main") and not home:
+                home.append(around)
+            if aside < len(page) and (tag == "main" or tag == "article" and not article and around is home[0]):
+                aside = 0
+            if tag in FIRM:
+                aside = len(page)
+            elif aside < len(page):
+                aside += tag in ASIDE or (tag == "header" and not article) or bool(ASIDE_NAMES.search(m["attributes"]))
             boxes.append((tag, aside, article or tag in ("article", "main")))
     add(page[at:])
     close()
@@ -145,8 +165,18 @@ def main_text(page: str | None, tree: Split | int) -> str:
     """The page's article text, a line per block; empty if there is none."""
     found = blocks(page or "")
     sizes = [(0, 0.0), *(b[3:] for b in found), (0, 0.0)]
-    rows = [(*b[1:3], *sizes[i + 1], *sizes[i], *sizes[i + 2]) for i, b in enumerate(found)]
-    return "\n".join(b[0] for b, row in zip(found, rows) if decide(tree, row))
+
+    def chosen(wrappers: int) -> list[tuple]:
+        rows = [(int(b[1] > wrappers), b[2], *sizes[i + 1], *sizes[i], *sizes[i + 2]) for i, b in enumerate(found)]
+        return [b for b, row in zip(found, rows) if decide(tree, row)]
+
+    text = chosen(0)
+    for wrappers in sorted({b[1] for b in found if 0 < b[1] < len(page)}) if not text else []:
+        inside = chosen(wrappers)
+        if sum(b[3] for b in inside) >= WRAPPED_WORDS:
+            text = inside
+            break
+    return "\n".join(b[0] for b in text)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

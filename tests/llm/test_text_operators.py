@@ -195,6 +195,23 @@ def test_page_text():
     assert html_text.main_text(None, tree) == html_text.main_text("", tree) == ""
 
 
+def test_wrapped_pages_and_open_heads():
+    """Made-up pages: a wrapper's name or a missing end of the head does not cost the article."""
+    tree = html_text.train(html_text.EXAMPLES)
+    text = "\n".join(" ".join(f"{p}{i}" for i in range(60)) for p in "abc")
+    paragraphs = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    side = "<div class=sidebar><p>" + "Other things to read " * 12 + "</p></div>"
+    for page in (
+        f'<div class="content-sidebar-wrap"><main>{paragraphs}</main>{side}</div>', f'<div class="has-sidebar"><div>{paragraphs}</div>{side}</div>',
+        f"<form><article>{paragraphs}</article>{side}</form>", f"<html><head><title>T</title><meta charset=utf-8><body><article>{paragraphs}</article>",
+        f"<head><title>T</title><article>{paragraphs}</article>",
+    ):
+        assert html_text.main_text(page, tree) == text
+    assert html_text.main_text(side, tree) == ""
+    teaser = "<div class=related><article><p>" + "word " * 40 + "</p></article></div>"
+    assert html_text.main_text(f"<main>{paragraphs}</main>{teaser}", tree) == text
+
+
 def test_licenses(spark):
     texts = ["intro\nLicensed under the apache license version 2.0", "Released under the MIT License!\nReleased under the MIT License.", None, "", "licensed", "Released under the moon by night"]
     got = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()

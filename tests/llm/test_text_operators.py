@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import textwrap
 import zlib
 
 import pyarrow as pa
@@ -218,6 +219,17 @@ def test_licenses(spark):
     assert [(r.license, r.n_notices) for r in got] == [("Apache-2.0", 1), ("MIT", 2), (None, 0), (None, 0), (None, 0), (None, 0)]
 
 
+def test_licenses_across_lines_and_inside_paragraphs(spark):
+    """Made-up documents that hold usual wordings wrapped, on one line and inside other text."""
+    wrap = lambda text: "Copyright (c) 2001 Some Body\n\n" + "\n".join(textwrap.wrap(text, 72)) + "\n\nint main() {}"
+    texts = [
+        wrap(license_scan.MIT_GRANT), " ".join(license_scan.MIT_GRANT.split()), wrap(license_scan.BSD_3), wrap(license_scan.BSD_2), wrap(license_scan.GPL.format("", 3)),
+        "This small tool reads tables. Released under the MIT License. It was written on a rainy day, and nobody has changed it since.",
+    ]
+    got = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.license, r.n_notices) for r in got] == [(name, 1) for name in ("MIT", "MIT", "BSD-3-Clause", "BSD-2-Clause", "GPL-3.0-or-later", "MIT")]
+
+
 def test_models_learn_from_labels(spark):
     """Invented words: ``grub`` is harmless alone and toxic beside ``folk``; shouting is bad quality."""
     rng = random.Random(2)

@@ -13,7 +13,7 @@ from farpoint.operators.clustering import centres, squared_distances, with_neare
 from farpoint.operators.quality import dataset_size
 from farpoint.plans import detection as D
 from farpoint.plans import recipes as R
-from farpoint.session import collect_small, cut_lineage, model_df, read_table, run_folder
+from farpoint.session import collect_small, cut_lineage, join_model, model_df, read_table, run_folder
 from farpoint.sources.sinks import new_attempt, write_report, write_result
 
 TEST_ID = ["conn_id"]
@@ -57,15 +57,11 @@ def gaussian_mixture_fit(spark: SparkSession, folder: str, k: int = 20, seed: in
     """Weights, means and full covariances of a Gaussian mixture on scaled one-hot features."""
     feats = R.prepare(_train(spark, folder), FX.ONEHOT_SCALED, keep=TEST_ID)
     fitted = R.fit(feats, R.RECIPES["gmm_onehot_scaled"], k, seed)
-    model = fitted.model
-    counts = {r.prediction: r.n for r in model.transform(feats.rows).groupBy("prediction").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
+    counts = fitted.model.transform(feats.rows).groupBy("prediction").agg(F.count(F.lit(1)).alias("n"))
+    sizes = collect_small(counts.withColumnRenamed("prediction", "component"))
     feats.release()
-    rows = []
-    for i, (w, g) in enumerate(zip(model.weights, model.gaussians)):
-        cov = g.cov.toArray()
-        rows.append((i, float(w), [float(x) for x in g.mean], [float(x) for x in cov.reshape(-1)], int(counts.get(i, 0))))
-    return spark.createDataFrame(rows, "component int, weight double, mean array<double>, cov array<double>, n bigint")
+    found = join_model(fitted.model.table(spark), sizes, "component", "left")
+    return found.select("component", "weight", "mean", "cov", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def assign_clusters(spark: SparkSession, folder: str, k: int = 20, seed: int = 1) -> DataFrame:
@@ -166,6 +162,15 @@ def gmm_onehot_scaled_run(spark: SparkSession, folder: str, k: int = 20, seed: i
     return _run(spark, folder, "gmm_onehot_scaled", k, seed)
 
 
+def gmm_separated_run(spark: SparkSession, folder: str, k: int = 20, seed: int = 1) -> DataFrame:
+    """The components of a mixture on scaled one-hot features, which start from k-means clusters and stay apart.
+
+    Writes the run's report like the other recipes.
+    """
+    profile = _run(spark, folder, "gmm_onehot_scaled", k, seed)
+    return profile.select("prediction", "centroid", "weight", "n", "mean_dist", "threshold")
+
+
 def detect_anomalies(spark: SparkSession, folder: str, recipe: str = "kmeans_simple", k: int = 20, seed: int = 1,
                      out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Held-out rows farther from their assigned centre than any training row of that cluster.

@@ -1,17 +1,18 @@
 """Clustering estimators, centroid tables and cluster assignment.
 
-MLlib fits the models; this module turns a fitted model into k-row tables (one row
+MLlib fits the k-means models; this module turns a fitted model into k-row tables (one row
 per cluster id, including ids the fit left without a centre) and assigns rows to
 clusters either by the model's own rule or by the exactly nearest centre.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farpoint.operators.mixture import MixtureModel, fit_mixture
 
 ALGORITHMS = ("kmeans", "bisecting_kmeans", "gaussian_mixture")
 
@@ -21,23 +22,21 @@ CENTROID_SCHEMA = T.StructType([
 ])
 
 
-def estimator(algorithm: str, k: int, seed: int = 1, features: str = "features", **params):
-    """An MLlib clusterer with the library's defaults (MLlib's own apart from k and seed)."""
-    common = dict(k=k, seed=seed, featuresCol=features, predictionCol="prediction")
+def fit_clusters(rows: DataFrame, algorithm: str, k: int, seed: int = 1, **params):
+    """Fit ``algorithm`` to the ``features`` of ``rows``; settings not given keep their defaults."""
     if algorithm == "kmeans":
-        return KMeans(**common, **params)
+        return KMeans(k=k, seed=seed, **params).fit(rows)
     if algorithm == "bisecting_kmeans":
-        return BisectingKMeans(**common, **params)
+        return BisectingKMeans(k=k, seed=seed, **params).fit(rows)
     if algorithm == "gaussian_mixture":
-        return GaussianMixture(**common, probabilityCol="probability", **params)
+        return fit_mixture(rows, k, seed, **params)
     raise ValueError(f"unknown algorithm {algorithm!r}; expected one of {ALGORITHMS}")
 
 
 def centres(model) -> list[list[float]]:
     """Cluster centres of a fitted model; for a mixture, the component means."""
-    if hasattr(model, "clusterCenters"):
-        return [list(map(float, c)) for c in model.clusterCenters()]
-    return [list(map(float, g.mean)) for g in model.gaussians]
+    found = model.means if isinstance(model, MixtureModel) else model.clusterCenters()
+    return [list(map(float, c)) for c in found]
 
 
 def centroid_table(spark: SparkSession, model, k: int) -> DataFrame:

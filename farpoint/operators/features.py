@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farpoint.functions.sql import all_not_null
+from farpoint.functions.sql import all_not_null, ident
 from farpoint.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from farpoint.session import SmallTable, collect_small
 
@@ -126,9 +126,8 @@ def fit_features(train: DataFrame, spec: FeatureSpec, vocab: Vocabulary | None =
 
 def finite(df: DataFrame, columns) -> DataFrame:
     """Rows without NaN in these columns: models can neither learn from others nor place them."""
-    for c in columns:
-        df = df.where(~F.isnan(F.col(c).cast("double")))
-    return df
+    floating = [c for c in columns if df.schema[c].dataType.typeName() in ("double", "float")]
+    return df.where(" AND ".join(f"NOT isnan({ident(c)})" for c in floating)) if floating else df
 
 
 def usable(df: DataFrame, spec: FeatureSpec) -> DataFrame:

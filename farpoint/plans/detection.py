@@ -12,10 +12,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import BisectingKMeansModel, KMeansModel
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.operators import features as FX
+from farpoint.operators.mixture import MixtureModel
 from farpoint.operators.scoring import flag_column
 from farpoint.plans.recipes import FittedRecipe, PreparedFeatures, Recipe, fit, known_categories, prepare
 from farpoint.functions import sql as S
@@ -75,15 +78,8 @@ def detect(train: DataFrame, test: DataFrame, rec: Recipe, k: int = 20, seed: in
 
 
 def unscorable(df: DataFrame, features: PreparedFeatures) -> int:
-    """Rows of ``df`` with a NULL feature or an unseen category, counted in one pass."""
-    cond = None
-    for c in features.spec.input_columns:
-        term = F.col(c).isNotNull()
-        if c in features.spec.categorical:
-            term = term & F.col(c).isin(features.vocab.labels[c])
-        cond = term if cond is None else cond & term
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(cond, 1).otherwise(0)).alias("good")).collect()[0]
-    return int(row.n) - int(row.good or 0)
+    """Rows of ``df`` that ``Detector.score`` leaves out."""
+    return df.count() - known_categories(df, features.spec, features.vocab).count()
 
 
 def anomaly_output(anomalies: DataFrame, input_columns: list[str]) -> DataFrame:
@@ -99,10 +95,14 @@ def write_anomalies(anomalies: DataFrame, input_columns: list[str], path: str, m
 def save_detector(detector: Detector, folder: str) -> None:
     """Write the feature stages with the model, and the profile table, below ``folder``.
 
+    The components of a mixture are a third table.
+
     Fails when ``folder`` already holds a saved detector; save a new version to a new folder.
     """
     detector.fitted.pipeline().write().save(f"{folder}/model")
     detector.profile_df.write.mode("errorifexists").parquet(f"{folder}/profile")
+    if isinstance(detector.fitted.model, MixtureModel):
+        detector.fitted.model.table(detector.profile_df.sparkSession).write.mode("errorifexists").parquet(f"{folder}/mixture")
 
 
 @dataclass
@@ -115,14 +115,17 @@ class LoadedDetector:
     spec_categorical: list[str]
     vocab: dict[str, list[str]]
     d: int
+    keeps_unseen: bool = False
+    mixture: MixtureModel | None = None
 
     def score(self, df: DataFrame) -> DataFrame:
         usable = FX.finite(FX.complete(df, self.spec_numeric + self.spec_categorical), self.spec_numeric)
-        for c in self.spec_categorical:
-            usable = usable.where(F.col(c).isin(self.vocab[c]))
+        if not self.keeps_unseen:
+            for c in self.spec_categorical:
+                usable = usable.where(F.col(c).isin(self.vocab[c]))
         predicted = self.pipeline.transform(usable)
-        if "probability" in predicted.columns:
-            predicted = predicted.drop("probability")
+        if self.mixture is not None:
+            predicted = self.mixture.transform(predicted)
         arr = predicted.withColumn("_x", FX.as_array("features"))
         joined = join_model(arr, self.profile, "prediction", columns=["prediction", "centroid", "threshold"])
         dist = S.euclidean(S.items("_x", self.d), S.items("centroid", self.d))
@@ -130,8 +133,6 @@ class LoadedDetector:
 
 
 def load_detector(spark: SparkSession, folder: str) -> LoadedDetector:
-    from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-
     pipeline = PipelineModel.load(f"{folder}/model")
     profile = collect_small(spark.read.parquet(f"{folder}/profile"))
     vocab, cats, numeric = {}, [], []
@@ -143,7 +144,9 @@ def load_detector(spark: SparkSession, folder: str) -> LoadedDetector:
             numeric = [c for c in stage.getInputCols() if not c.endswith("__vec")]
     kept = sum(isinstance(s, StringIndexerModel) and s.getHandleInvalid() == "keep" for s in pipeline.stages)
     d = len(numeric) + sum(len(v) for v in vocab.values()) + kept
-    return LoadedDetector(pipeline, profile, numeric, cats, vocab, d)
+    clusterer = isinstance(pipeline.stages[-1], (KMeansModel, BisectingKMeansModel))
+    mixture = None if clusterer else MixtureModel.from_table(spark.read.parquet(f"{folder}/mixture"))
+    return LoadedDetector(pipeline, profile, numeric, cats, vocab, d, kept > 0, mixture)
 
 
 def detect_outliers(train: DataFrame, test: DataFrame, spec: FX.FeatureSpec, k: int, seed: int = 1,

@@ -30,11 +30,6 @@ def merge_daily(sources: Sequence[DataFrame], root: str, ts_col: str) -> None:
     rows.write.mode("append").partitionBy("batch", "attempt").parquet(root)
 
 
-def merge_batch(batch: DataFrame, root: str, number: int) -> None:
-    """Merge ``batch`` as batch ``number``: new keys are inserted, existing keys replaced."""
-    batch.write.mode("errorifexists").parquet(f"{root}/batch={number}/attempt={uuid.uuid4().hex}")
-
-
 def read_merged(spark: SparkSession, root: str, key: Sequence[str]) -> DataFrame:
     """The keyed table: for every key, its row from the newest batch."""
     df = spark.read.parquet(root)

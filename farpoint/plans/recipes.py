@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from farpoint.functions import sql as S
 from farpoint.operators import features as FX
-from farpoint.operators.clustering import centroid_table, estimator
+from farpoint.operators.clustering import centroid_table, fit_clusters
+from farpoint.operators.mixture import MixtureModel
 from farpoint.operators.quality import sample_rows
 from farpoint.operators.scoring import profile_from_distances, score_from_profile
 from farpoint.session import SmallTable, collect_small, join_model, spread
@@ -117,8 +118,9 @@ class FittedRecipe:
     extra: dict = field(default_factory=dict)
 
     def pipeline(self) -> PipelineModel:
-        """Feature stages and clusterer as one saveable pipeline model."""
-        return PipelineModel(stages=list(self.features.stages.stages) + [self.model])
+        """Feature stages and k-means model as one saveable pipeline model; a mixture is saved as a table of its own."""
+        clusterer = [] if isinstance(self.model, MixtureModel) else [self.model]
+        return PipelineModel(stages=list(self.features.stages.stages) + clusterer)
 
     def assign(self, vectors: DataFrame) -> DataFrame:
         """Rows with ``features`` get the model's ``prediction`` and the distance to that centre.
@@ -126,10 +128,7 @@ class FittedRecipe:
         The prediction is the model's own rule: nearest centre for k-means, the
         descent of the tree for bisecting k-means, highest posterior for a mixture.
         """
-        predicted = self.model.transform(vectors)
-        if "probability" in predicted.columns:
-            predicted = predicted.drop("probability")
-        arr = predicted.withColumn("_x", FX.as_array("features"))
+        arr = self.model.transform(vectors).withColumn("_x", FX.as_array("features"))
         joined = join_model(arr, self.centroids, "prediction")
         d = self.features.d
         return joined.withColumn("dist", S.euclidean(S.items("_x", d), S.items("centroid", d))).drop("_x")
@@ -154,7 +153,7 @@ def fit(features: PreparedFeatures, rec: Recipe, k: int, seed: int = 1, **params
     spark = features.rows.sparkSession
     fit_rows = sample_rows(features.rows.select("features"), rec.fraction, 42)
     started = time.perf_counter()
-    model = estimator(rec.algorithm, k, seed, **params).fit(fit_rows)
+    model = fit_clusters(fit_rows, rec.algorithm, k, seed, **params)
     seconds = time.perf_counter() - started
     table = collect_small(centroid_table(spark, model, k))
     extra = {}

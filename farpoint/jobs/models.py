@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.functions import sql as S
 from farpoint.operators import features as FX
-from farpoint.operators.clustering import centres, squared_distances, with_nearest
+from farpoint.operators.clustering import centres, cluster_members, squared_distances, with_nearest
+from farpoint.operators.flag_baseline import complete_rows, fit_flag_baseline
+from farpoint.operators.iterative import LloydResult, Mixture, em_rounds, lloyd
 from farpoint.operators.quality import dataset_size
 from farpoint.plans import detection as D
 from farpoint.plans import recipes as R
+from farpoint.schema import NUMERIC_COLUMNS
 from farpoint.session import collect_small, cut_lineage, join_model, model_df, read_table, run_folder
 from farpoint.sources.sinks import new_attempt, write_report, write_result
 
@@ -94,6 +98,17 @@ def cluster_label_purity(spark: SparkSession, folder: str, k: int = 20, seed: in
     return model_df(table)
 
 
+def rarest_cluster_members(spark: SparkSession, folder: str, k: int = 20, seed: int = 1) -> DataFrame:
+    """The training records of the smallest k-means cluster, ties to the lower one: the rarest kind of traffic."""
+    feats = R.prepare(_train(spark, folder), FX.RAW_NUMERIC, keep=["conn_id", "service", "label"])
+    fitted = R.fit(feats, R.RECIPES["kmeans_simple"], k, seed)
+    assigned, counts = _nearest_counts(feats.rows, centres(fitted.model), feats.d)
+    rarest = min(counts, key=lambda p: (counts[p], p))
+    members = cut_lineage(cluster_members(assigned, rarest, ["prediction", "conn_id", "service", "label", "dist"]))
+    feats.release()
+    return members
+
+
 def assigned_vs_nearest(spark: SparkSession, folder: str, k: int = 20, seed: int = 1) -> DataFrame:
     """How many training rows a bisecting k-means tree sends to a centre other than the nearest."""
     feats = R.prepare(_train(spark, folder), FX.ONEHOT_SCALED, keep=TEST_ID)
@@ -245,21 +260,21 @@ def lineitem_outliers(spark: SparkSession, folder: str, cutoff: str = "1997-01-0
 
 
 def _flag_start(spark: SparkSession, folder: str):
-    from farpoint.operators.flag_baseline import complete_rows, fit_flag_baseline
-
     train = _train(spark, folder)
     baseline = fit_flag_baseline(train)
     start = [list(r.centroid) for r in sorted(baseline.centroids.rows, key=lambda r: r.prediction)]
     return complete_rows(train), baseline, start
 
 
+def fixed_start_model(spark: SparkSession, folder: str, rounds: int = 10) -> LloydResult:
+    """The centres after ``rounds`` k-means rounds on the training records from the mean of each connection flag."""
+    rows, _, start = _flag_start(spark, folder)
+    return lloyd(rows, NUMERIC_COLUMNS, start, rounds)
+
+
 def kmeans_fixed_start(spark: SparkSession, folder: str, rounds: int = 10) -> DataFrame:
     """Exactly ``rounds`` k-means rounds from one centroid per connection flag (its mean vector)."""
-    from farpoint.operators.iterative import lloyd
-    from farpoint.schema import NUMERIC_COLUMNS
-
-    rows, _, start = _flag_start(spark, folder)
-    result = lloyd(rows, NUMERIC_COLUMNS, start, rounds)
+    result = fixed_start_model(spark, folder, rounds)
     out = [(i, c, n, s) for i, (c, n, s) in enumerate(zip(result.centres, result.counts, result.sse))]
     return spark.createDataFrame(out, "prediction int, centroid array<double>, n bigint, sse double")
 
@@ -272,11 +287,6 @@ def gmm_em_fixed_start(spark: SparkSession, folder: str, rounds: int = 10, ridge
     covariance.  Returns weight, mean, covariance (row-major), the rows each component
     is most probable for, and the log-likelihood before the last round.
     """
-    import numpy as np
-
-    from farpoint.operators.iterative import Mixture, em_rounds
-    from farpoint.schema import NUMERIC_COLUMNS
-
     rows, baseline, _ = _flag_start(spark, folder)
     std_row = rows.agg(*S.exprs([f"stddev_samp({S.as_double(c)}) AS {S.ident(c)}" for c in NUMERIC_COLUMNS])).collect()[0]
     inv = [0.0 if not std_row[c] else 1.0 / std_row[c] for c in NUMERIC_COLUMNS]

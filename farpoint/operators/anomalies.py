@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from farpoint.functions.text import label_key
 from farpoint.functions.time import utc_hour
 from farpoint.functions import sql as S
+from farpoint.operators.ordered import with_running_totals
 from farpoint.session import collect_small, join_model
 
 
@@ -117,3 +118,41 @@ def quantile_thresholds(train_scored: DataFrame, test_scored: DataFrame, profile
     return out.join(counts, "prediction", "left").select(
         "prediction", "n", "threshold_q", F.coalesce("n_flagged", F.lit(0)).cast("long").alias("n_flagged")
     )
+
+
+def incidents(scored: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Flagged rows of one service grouped while each starts at most ``gap_seconds`` after the one before.
+
+    Returns ``service, first_ts, last_ts, n_records, max_dist``.  Rows within a slice of time as
+    long as the gap always belong together, so they are summed up before the shuffle and only
+    slices are put in order, few for any number of rows.
+    """
+    gap = gap_seconds * 1_000_000
+    slices = flagged(scored).groupBy("service", F.floor(F.unix_micros("start_ts") / gap).alias("slice")).agg(
+        F.min("start_ts").alias("first"), F.max("start_ts").alias("last"), F.count("*").alias("n"), F.max("dist").alias("dist"))
+    order = Window.partitionBy("service").orderBy("slice")
+    apart = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order)) > gap
+    numbered = slices.withColumn("apart", F.when(apart, 1).otherwise(0)).withColumn("incident", F.sum("apart").over(order))
+    return numbered.groupBy("service", "incident").agg(
+        F.min("first").alias("first_ts"), F.max("last").alias("last_ts"), F.sum("n").alias("n_records"), F.max("dist").alias("max_dist")).drop("incident")
+
+
+def ranking_quality(scored: DataFrame) -> DataFrame:
+    """Per category of ``category, ratio`` rows how well the ratio ranks its rows above ``normal`` ones.
+
+    Returns ``category, n, n_normal, auc``: the share of pairs of a row of the category and a
+    normal one in which the former has the larger ratio, equal ratios counting half; NULL
+    without normal rows.  Pairs aren't built: rows are counted per distinct ratio, and the
+    normal rows below each ratio are a running total.
+    """
+    normal = F.col("category") == "normal"
+    counts = scored.groupBy("ratio", "category").agg(F.count("*").alias("n"))
+    ratios = counts.groupBy("ratio").agg(
+        F.coalesce(F.sum(F.when(normal, F.col("n"))), F.lit(0)).alias("equal"),
+        F.collect_list(F.when(~normal, F.struct("category", "n"))).alias("others"))
+    ranked = with_running_totals(ratios, ["ratio"], {"below": F.col("equal")})
+    total = ranked.agg(F.coalesce(F.sum("equal"), F.lit(0))).first()[0]
+    wins = F.col("n").cast("decimal(19,0)") * (2 * F.col("below") + F.col("equal"))
+    found = ranked.select("below", "equal", F.inline("others")).groupBy("category").agg(F.sum("n").alias("n"), F.sum(wins).cast("double").alias("wins"))
+    auc = F.when(F.lit(total > 0), F.col("wins") / (2.0 * F.col("n") * F.lit(max(total, 1))))
+    return found.select("category", "n", F.lit(total).cast("long").alias("n_normal"), auc.alias("auc"))

@@ -119,12 +119,12 @@ def _fitted(moments: np.ndarray, before: MixtureModel, least_variance: float) ->
     return MixtureModel(sizes / sizes.sum(), means, np.where(sizes[:, None, None] > 0, covariances, before.covariances))
 
 
-def fit_mixture(rows: DataFrame, k: int, seed: int = 1, rounds: int = 10, gain: float = 0.1, least_variance: float = LEAST_VARIANCE,
+def fit_mixture(rows: DataFrame, k: int, seed: int = 1, rounds: int = 6, gain: float = 0.01, least_variance: float = LEAST_VARIANCE,
                 features: str = "features") -> MixtureModel:
     """Fit ``k`` components to the vectors in ``features``, starting from k-means clusters.
 
-    Stops after ``rounds`` rounds, or once a round raises the mean log-likelihood of a row by
-    less than ``gain``.  With fewer than ``k`` different rows the components left over have
+    Stops after ``rounds`` rounds, or once a round raises the log-likelihood by less than the
+    share ``gain`` of it.  With fewer than ``k`` different rows the components left over have
     weight 0.  ``rows`` are read once a round, so persist them.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -152,8 +152,7 @@ def fit_mixture(rows: DataFrame, k: int, seed: int = 1, rounds: int = 10, gain:
 
         moments, likelihood = _moments(vectors, k, d, shares)
         model = _fitted(moments, model, least_variance)
-        likelihood /= moments[:, 0, 0].sum()
-        if likelihood - last < gain:
+        if likelihood - last < gain * abs(likelihood):
             break
         last = likelihood
     return model

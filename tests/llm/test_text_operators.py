@@ -213,6 +213,33 @@ def test_wrapped_pages_and_open_heads():
     assert html_text.main_text(f"<main>{paragraphs}</main>{teaser}", tree) == text
 
 
+def test_page_layouts():
+    """Made-up pages of many layouts, each with its article marked by hand as ``@``."""
+    tree = html_text.train(html_text.EXAMPLES)
+    line = lambda word, n: " ".join(f"{word}{i}" for i in range(n))
+    texts = [line("a", 25), line("b", 30), line("c", 20)]
+    body = "".join(f"<p>{t}</p>" for t in texts)
+    links = "<ul class=menu>" + "<li><a href=/>Some place</a></li>" * 6 + "</ul>"
+    comments = "<div id='comments'><h3>Comments</h3>" + f"<div class='comment-body'><p>{line('said', 60)}</p></div>" * 2 + "</div>"
+    pages = {
+        f'<body class="has-sidebar"><div class="no-sidebar page">{links}@{comments}</div>': body,
+        f'<div class="post widget">{links}@</div><div class="widget-area"><p>{line("x", 40)}</p></div>': body,
+        f"<article>@{comments}</article>": body + f'<section class="related-work"><h2>Related work</h2><p>{texts[0]}</p></section>',
+        f"{comments}": "",
+        f"{links}@": "<p>One short line here.</p><p>And a second short line.</p><p>The third ends it.</p>",
+        f"<form id=aspnetForm action=/><header>{links}</header>@<footer><p>All rights kept.</p></footer></form>": body,
+        f'<form class="login"><p>Your name and password, please</p><input></form>@{links}': body,
+        f'<div class="content-sidebar-wrap"><div class="content">@</div><div class="sidebar-left"><p>{line("y", 50)}</p></div></div>': body,
+        f"<table><tr><td>{links}</td><td>@</td></tr></table>": body,
+        f'<main><div role="navigation">{links}</div>@<div class="share-buttons">Share this with friends</div></main>': "<h1>A title</h1>" + body,
+        f'<div class="cookie-notice"><p>{line("we", 50)}</p></div><div class="story">@</div><div class="ad-slot">Buy this now</div>': body,
+        f'<div><div class="newsletter-signup"><p>{line("sign", 30)}</p></div>@</div><div class="article-comments"><p>{line("z", 90)}</p></div>': body,
+    }
+    for page, article in pages.items():
+        expected = "\n".join(re.sub("<[^>]*>", "", t) for t in re.findall(r"<(?:p|h\d)>.*?</(?:p|h\d)>", article))
+        assert html_text.main_text(page.replace("@", article), tree) == expected, page[:90]
+
+
 def test_licenses(spark):
     texts = ["intro\nLicensed under the apache license version 2.0", "Released under the MIT License!\nReleased under the MIT License.", None, "", "licensed", "Released under the moon by night"]
     got = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
@@ -273,3 +300,30 @@ def test_odd_and_empty_tables(spark, docs):
     assert decontamination.benchmark_hits(docs, items).where("n_hit > 0").count() == 0
     for empty in (jaccard_join.near_duplicates(docs.limit(0)), token_files.read_token_pages(token_files.write_token_pages(docs.limit(0), tokenizer_file(), 1)), packing.pack_sequences(docs.limit(0), tokenizer_file(), 0)):
         assert empty.count() == 0
+
+
+def test_languages_equal_one_chain_over_the_text():
+    """Word probabilities of short texts by enumeration, and of long ones by a chain that is never cut."""
+    import itertools
+
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    field = language_crf.LanguageField(["a", "b", "c"], rng.normal(0, 2, (4 * language_crf.SLOTS, 3)), rng.normal(0, 1, (3, 3)))
+    texts = ["ga bu zo meu", "x", "", " ".join(rng.choice(["ga", "bu", "zo", "meu", "ka"], 300))]
+    words = language_crf.Words.of(pa.array(texts))
+    found, local, moves = field.marginals(words)[0], np.exp(field.evidence(words))[words.word], np.exp(field.moves)
+    paths = list(itertools.product(range(3), repeat=4))
+    sizes = [np.prod([local[i, k] for i, k in enumerate(p)]) * np.prod([moves[a, b] for a, b in zip(p, p[1:])]) for p in paths]
+    expected = [[sum(s for p, s in zip(paths, sizes) if p[i] == k) / sum(sizes) for k in range(3)] for i in range(4)]
+    assert np.allclose(found[:4], expected)
+    x = local[words.bounds[3] :]
+    ahead, back = [x[0] / x[0].sum()], [np.ones(3)]
+    for row in x[1:]:
+        ahead.append(row * (ahead[-1] @ moves))
+        ahead[-1] /= ahead[-1].sum()
+    for row in x[:0:-1]:
+        back.append(moves @ (row * back[-1]))
+        back[-1] /= back[-1].sum()
+    both = np.array(ahead) * np.array(back[::-1])
+    assert np.allclose(found[words.bounds[3] :], both / both.sum(axis=1, keepdims=True), atol=1e-6)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farpoint.session import run_folder
 
@@ -42,12 +43,34 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def labelled_sample(rows: DataFrame, labels: DataFrame, label: str, most: int, then=lambda rows: rows) -> pa.Table:
+def with_columns(docs: DataFrame, added: str, describe: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """``docs`` with the columns ``added`` ("name type, ..."), which ``describe`` makes from slices of ``text``.
+
+    The rows pass through the tasks whole, so no join has to bring text and result together.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays([*batch.columns, *describe(batch.column("text"))], names=names)
+
+    schema = T.StructType([*docs.schema.fields, *T.StructType.fromDDL(added).fields])
+    names = schema.names
+    return docs.mapInArrow(rows, schema)
+
+
+def labelled_sample(rows: DataFrame, labels: DataFrame, label: str, most: int, then=lambda rows: rows, each: bool = False) -> pa.Table:
     """At most ``most`` of the ``rows`` that have a non-NULL ``label``, by ``doc_id``, on the driver.
 
+    With ``each``, at most ``most`` for every value of the label, so that rare ones are not missed.
+
     Which rows are taken depends on a hash of the id alone, so the sample is the same for
     any layout of the table.  Tasks apply ``then`` to the chosen rows before they are sent.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    if each:
+        place = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+        chosen = known.withColumn("place", place).where(F.col("place") <= most).drop("place")
+    else:
+        chosen = known.orderBy(*order).limit(most)
     return then(rows.join(stored(chosen, "sample"), "doc_id")).toArrow()

@@ -9,7 +9,6 @@ lookups that can be read off and explained.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -18,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.llm.common import labelled_sample, slices, stored
+from farpoint.llm.common import labelled_sample, with_columns
 from farpoint.llm.hashing import MULTIPLIER, hash_spans, utf8, word_spans
 from farpoint.session import read_table
 
 FEATURES = ["words", "word_bytes", "capitals", "symbols", "marks", "digits", "lines", "new_words", "new_pairs"]
 CLASSES = {"capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "symbols": b"#*$%&|<>{}[]@\\^~_=+", "marks": b"!?.,;:", "digits": b"0123456789", "lines": b"\n"}
 BINS = 32
+# Documents score at least this to count as good.
+GOOD = 0.7
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -139,6 +140,19 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, pair_rounds: int = 40,
     return model
 
 
+def with_quality(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> DataFrame:
+    """``docs`` with ``_quality``, the score that ``quality_scores`` describes."""
+
+    def describe(texts: pa.Array) -> list[pa.Array]:
+        x = pa.FixedSizeListArray.from_arrays(pa.array(text_features(texts).reshape(-1)), len(FEATURES))
+        return [x.cast(pa.list_(pa.float32()))]
+
+    sample = labelled_sample(docs.select("doc_id", "text"), labels, "quality", most, then=lambda rows: with_columns(rows, "x array<float>", describe).drop("text"))
+    x = np.array(sample.column("x").to_pylist(), np.float32).reshape(len(sample), len(FEATURES))
+    model = fit(x, sample.column("label").to_numpy().astype(float))
+    return with_columns(docs, "_quality double", lambda texts: [pa.array(model.score(text_features(texts)), pa.float64())])
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> DataFrame:
     """``doc_id, score`` for every ``doc_id, text`` row, learned from ``doc_id, quality`` labels (1 is good).
 
@@ -146,27 +160,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Da
     is scored from its whole text.  Without labels of both kinds all scores are equal.  Other
     columns are ignored.
     """
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            x = pa.FixedSizeListArray.from_arrays(pa.array(text_features(batch.column("text")).reshape(-1)), len(FEATURES))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), x.cast(pa.list_(pa.float32()))], names=["doc_id", "x"])
-
-    features = stored(docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, x array<float>"), "features")
-    sample = labelled_sample(features, labels, "quality", most)
-    x = np.array(sample.column("x").to_pylist(), np.float32).reshape(len(sample), len(FEATURES))
-    model = fit(x, sample.column("label").to_numpy().astype(float))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = batch.column("x").flatten().to_numpy().reshape(len(batch), len(FEATURES))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(x), pa.float64())], names=["doc_id", "score"])
-
-    return features.mapInArrow(score, "doc_id long, score double")
+    return with_quality(docs.select("doc_id", "text"), labels, most).select("doc_id", F.col("_quality").alias("score"))
 
 
 def scored_quality(spark, folder: str) -> DataFrame:
     """All ``documents`` scored for quality; a quarter of the ids is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     scores = quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out))
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

@@ -13,24 +13,26 @@ from pyspark.sql import functions as F
 from farpoint.llm.common import stored, tokenizer_file
 from farpoint.llm.decontamination import benchmark_hits
 from farpoint.llm.jaccard_join import near_duplicates
-from farpoint.llm.language_crf import document_languages
+from farpoint.llm.language_crf import UNKNOWN, with_languages
 from farpoint.llm.packing import pack_sequences
-from farpoint.llm.quality_model import quality_scores
+from farpoint.llm.quality_model import GOOD, with_quality
 from farpoint.session import read_table
 
-LANGUAGES = ["de", "en", "es", "fr"]
-
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality model thinks more likely bad than good."""
-    scores = quality_scores(docs, read_table(spark, folder, "labels"))
-    return _kept(docs, scores.where("score >= 0.5"))
+    """Drop documents that the quality model doesn't call good."""
+    scored = with_quality(docs, read_table(spark, folder, "labels"))
+    return scored.where(F.col("_quality") >= GOOD).select(docs.columns)
+
 
+def known_language(spark: SparkSession, docs: DataFrame, folder: str, wanted: list[str] | None = None) -> DataFrame:
+    """Drop documents without a language that most of their words have, or whose language isn't ``wanted``.
 
-def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in none of ``LANGUAGES``, or without a language that most of their words have."""
-    found = document_languages(docs, docs.select("doc_id", "lang"))
-    return _kept(docs, found.where(F.col("lang_pred").isin(LANGUAGES) & (F.col("score") >= 0.5)))
+    All languages of the labelled documents are kept if ``wanted`` is not given.
+    """
+    found = with_languages(docs, docs.select("doc_id", "lang"))
+    known = F.col("_lang").isin(wanted) if wanted else F.col("_lang") != UNKNOWN
+    return found.where(known & (F.col("_sure") >= 0.5)).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,6 +52,7 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _kept(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is among the ``chosen``."""
     return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

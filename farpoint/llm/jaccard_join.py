@@ -169,8 +169,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             F.min("row").alias("set"), F.min("doc_id").alias("first"), F.min("n").alias("n"), F.min(F.struct("row", "doc_id", "text_hash")).alias("from")),
         "sets",
     )
-    chosen = heads.select(F.col("row").alias("set"), "prefix").join(distinct.select("set"), "set", "left_semi")
-    known = _shared(chosen.select("set", F.explode("prefix").alias("token"))).groupBy("set").agg(F.count("*").alias("met"))
+    # A token tells of a partner if different sets have it; copies of one set have the same checksums.
+    postings = heads.where("n > 0 and doc_id is not null").select(F.col("row").alias("set"), F.xxhash64("low", "high").alias("content"), F.explode("prefix").alias("token"))
+    met = postings.groupBy("token").agg(F.min("content").alias("one"), F.max("content").alias("other")).where("one < other").select("token")
+    known = postings.select("set", "token").join(met, "token").groupBy("set").agg(F.count("*").alias("met"))
     # A partner may be smaller, with a shorter prefix.
     least = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / spare)
     alive = known.join(distinct, "set").where(F.col("met") >= least)

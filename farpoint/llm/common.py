@@ -69,8 +69,11 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, label: str, most: int, t
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).alias("label"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     if each:
+        # Only rows whose hash is low enough for their label's number are put in order.
+        counts = known.groupBy("label").agg(F.count("*").alias("n"))
+        low = F.xxhash64("doc_id") / 2.0**64 + 0.5 <= 3.0 * most / F.col("n")
         place = F.row_number().over(Window.partitionBy("label").orderBy(*order))
-        chosen = known.withColumn("place", place).where(F.col("place") <= most).drop("place")
+        chosen = known.join(counts, "label").where(low).select("doc_id", "label", place.alias("place")).where(F.col("place") <= most).drop("place")
     else:
         chosen = known.orderBy(*order).limit(most)
     return then(rows.join(stored(chosen, "sample"), "doc_id")).toArrow()

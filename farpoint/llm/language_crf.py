@@ -90,11 +90,11 @@ class LanguageField:
         sums = np.add.reduceat(self.weights[words.features], np.concatenate([[0], words.ends[:-1]]), axis=0)
         return sums / np.sqrt(np.diff(words.ends, prepend=0))[:, None]
 
-    def marginals(self, words: Words, passes: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(self, words: Words, passes: int = 2) -> tuple[np.ndarray, np.ndarray]:
         """Each word's language probabilities, and the expected number of moves between languages.
 
         From the second of the ``passes`` on, messages cross the ends of stretches.  What a word
-        says fades within a stretch, so a few passes give what one chain over the text would.
+        says fades within a stretch, so two passes give what one chain over the text would.
         """
         scores = self.evidence(words)
         local = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf))[words.word]

@@ -46,17 +46,20 @@ class MixtureModel:
     covariances: np.ndarray
 
     def log_densities(self) -> Callable[[np.ndarray], np.ndarray]:
-        """A function that gives the weighted log density of each row under each component."""
-        d = self.means.shape[1]
-        spreads, offsets = [], []
-        for weight, covariance in zip(self.weights, self.covariances):
-            factor = np.linalg.cholesky(covariance)
-            spreads.append(np.linalg.inv(factor).T)
-            offsets.append((np.log(weight) if weight > 0 else -np.inf) - np.log(np.diag(factor)).sum() - d / 2 * np.log(2 * np.pi))
-        means = self.means
+        """A function that gives the weighted log density of each row under each component.
+
+        Its first call factors the covariances, so that this happens in the tasks, each of which
+        has one thread, and not in the driver.
+        """
+        parts: list[tuple] = []
 
         def densities(x: np.ndarray) -> np.ndarray:
-            return np.stack([c - (((x - m) @ s) ** 2).sum(axis=1) / 2 for m, s, c in zip(means, spreads, offsets)], axis=1)
+            if not parts:
+                for weight, mean, covariance in zip(self.weights, self.means, self.covariances):
+                    factor = np.linalg.cholesky(covariance)
+                    offset = (np.log(weight) if weight > 0 else -np.inf) - np.log(np.diag(factor)).sum() - len(mean) / 2 * np.log(2 * np.pi)
+                    parts.append((mean, np.linalg.inv(factor).T, offset))
+            return np.stack([offset - (((x - mean) @ spread) ** 2).sum(axis=1) / 2 for mean, spread, offset in parts], axis=1)
 
         return densities
 

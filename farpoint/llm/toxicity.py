@@ -63,33 +63,75 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def fit(found: np.ndarray, bounds: np.ndarray, y: np.ndarray, n_terms: int = 256, n_factors: int = 4, steps: int = 250, ridge: float = 1e-4) -> FactorisationMachine:
-    """Fit to the terms and 0/1 labels of some texts, using the terms whose presence tells most about the label."""
+def _surprise(hits: np.ndarray, count: np.ndarray, share: float) -> np.ndarray:
+    """Squared distance of ``hits`` from the share expected of ``count`` texts, in standard deviations."""
+    return (hits - count * share) ** 2 / (np.maximum(count, 1) * share * (1 - share))
+
+
+def telling_terms(text: np.ndarray, term: np.ndarray, size: int, y: np.ndarray) -> np.ndarray:
+    """Which of ``size`` terms tell about the 0/1 label ``y``, by themselves or beside another term.
+
+    Single terms need three texts.  Pairs are tried among all terms that a hundredth of the
+    texts have, and need ten texts with both, as there are many more of them.
+    """
+    n, share = len(y), float(np.clip(y.mean() if len(y) else 0.0, 1e-3, 1 - 1e-3))
+    df, hits = np.bincount(term, minlength=size), np.bincount(term, y[text], size)
+    telling = (df >= 3) & (df < n) & (_surprise(hits, df, share) > 20)
+    common = np.flatnonzero((df >= max(10, n / 100)) & (df < n))
+    place = np.full(size, -1)
+    place[common] = np.arange(len(common))
+    kept = place[term] >= 0
+    has = np.zeros((n, len(common)), np.float32)
+    has[text[kept], place[term[kept]]] = 1
+    toxic = has[y > 0]
+    for at in range(0, len(common), 1000):
+        both, bad = has[:, at : at + 1000].T @ has, toxic[:, at : at + 1000].T @ toxic
+        # Beside a term that tells by itself, only what the pair adds to it counts.
+        alone = np.clip(hits[common] / df[common], share, None)
+        expected = np.clip(np.maximum(alone[at : at + 1000, None], alone), 1e-3, 1 - 1e-3)
+        found = (both >= 10) & (np.abs(bad - both * expected) > 6 * np.sqrt(both * expected * (1 - expected)))
+        own = np.arange(len(found))
+        found[own, own + at] = False
+        telling[common[at : at + 1000][found.any(axis=1)]] = True
+    return np.flatnonzero(telling)
+
+
+def fit(found: np.ndarray, bounds: np.ndarray, y: np.ndarray, n_factors: int = 4, passes: int = 60, spread: float = 10.0) -> FactorisationMachine:
+    """Fit to the terms and 0/1 labels of some texts, using all terms that tell about the label alone or in pairs.
+
+    Weights and factors are held near zero as if drawn with the variance ``spread``.
+    """
     model = FactorisationMachine(np.unique(found), 0.0, np.empty(0), np.empty((0, n_factors)))
     text, term = model.present(found, bounds)
-    n, share = len(y), np.clip(y.mean() if len(y) else 0.0, 1e-3, 1 - 1e-3)
-    model.start = float(np.log(share / (1 - share)))
-    df, hits = np.bincount(term, minlength=len(model.terms)), np.bincount(term, y[text], len(model.terms))
-    surprise = (hits - df * share) ** 2 / (df * share * (1 - share) * (1 - df / max(n, 1)) + 1e-9)
-    useful = np.flatnonzero((df >= 3) & (df < n) & (surprise > 20))
-    model.terms = model.terms[np.sort(useful[np.argsort(-surprise[useful], kind="stable")[:n_terms]])]
+    model.terms = model.terms[telling_terms(text, term, len(model.terms), y)]
     text, term = model.present(found, bounds)
-    x = np.zeros((n, len(model.terms)), np.float32)
-    x[text, term] = 1
+    n, size, share = len(y), len(model.terms), np.clip(y.mean() if len(y) else 0.0, 1e-3, 1 - 1e-3)
     rng = np.random.default_rng(7)
-    values = [np.float32(model.start), np.zeros(x.shape[1], np.float32), rng.normal(0, 0.05, (x.shape[1], n_factors)).astype(np.float32)]
-    first, second = ([np.zeros_like(v) for v in values] for _ in range(2))
-    for step in range(1, steps + 1 if len(model.terms) else 1):
-        b, w, v = values
-        sums = x @ v
-        total = b + x @ w + ((sums**2).sum(1) - x @ (v**2).sum(1)) / 2
-        error = ((1 / (1 + np.exp(-np.clip(total, -30, 30))) - y) / n).astype(np.float32)
-        slopes = [error.sum(), x.T @ error + ridge * w, x.T @ (error[:, None] * sums) - v * (x.T @ error)[:, None] + ridge * v]
-        for k, g in enumerate(slopes):
-            first[k] = 0.9 * first[k] + 0.1 * g
-            second[k] = 0.99 * second[k] + 0.01 * g * g
-            values[k] = values[k] - 0.05 * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
-    model.start, model.weights, model.factors = float(values[0]), values[1].astype(float), values[2].astype(float)
+    # The last row holds the score of a text without terms, which every text has.
+    values = np.vstack([np.hstack([np.zeros((size, 1)), rng.normal(0, 0.05, (size, n_factors))]), np.zeros(n_factors + 1)])
+    values[size, 0] = np.log(share / (1 - share))
+    first, second, step = np.zeros_like(values), np.zeros_like(values), 0
+    ends = np.searchsorted(text, np.arange(n + 1))
+    parts = -(-n // 500)
+    for _ in range(passes if size else 0):
+        for chosen in np.array_split(rng.permutation(n), parts):
+            counts = ends[chosen + 1] - ends[chosen]
+            row = np.repeat(np.arange(len(chosen)), counts)
+            at = term[np.repeat(ends[chosen] - np.cumsum(counts) + counts, counts) + np.arange(len(row))]
+            own = values[at]
+            sums = np.stack([np.bincount(row, column, len(chosen)) for column in own.T], axis=1)
+            squares = np.bincount(row, (own[:, 1:] ** 2).sum(1), len(chosen))
+            total = values[size, 0] + sums[:, 0] + ((sums[:, 1:] ** 2).sum(1) - squares) / 2
+            error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - y[chosen]) / len(chosen)
+            each = error[row, None] * np.hstack([np.ones((len(row), 1)), sums[row, 1:] - own[:, 1:]])
+            slope = np.stack([np.bincount(at, column, size + 1) for column in each.T], axis=1) + values / (spread * n)
+            slope[size] = [error.sum(), *np.zeros(n_factors)]
+            step += 1
+            first += 0.1 * (slope - first)
+            second += 0.01 * (slope**2 - second)
+            pace = 0.05 * (1 - step / (passes * parts + 1))
+            values -= pace * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+    model.start, model.weights, model.factors = float(values[size, 0]), values[:size, 0].copy(), values[:size, 1:].copy()
     return model
 
 

@@ -274,6 +274,33 @@ def test_models_learn_from_labels(spark):
         assert right > 0.97
 
 
+def _caught(texts: list[str], y: list[int], learn: int, pairs: bool = True) -> float:
+    """The share of toxic texts caught among those after the first ``learn``, less the share of others flagged."""
+    import numpy as np
+
+    found, bounds = toxicity.terms(pa.array(texts[:learn]))
+    model = toxicity.fit(found, bounds, np.array(y[:learn], np.float32))
+    model.factors = model.factors * pairs
+    flagged, y = model.score(*toxicity.terms(pa.array(texts[learn:]))) >= 0.5, np.array(y[learn:])
+    return flagged[y == 1].mean() - flagged[y == 0].mean()
+
+
+def test_toxic_pairs_of_harmless_words():
+    """Made-up words: ``aa`` and ``bb`` say nothing alone; a text is toxic if it has both or neither."""
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices([f"w{k}" for k in range(400)], k=20) + ["aa"] * (i % 2) + ["bb"] * (i // 2 % 2)) for i in range(1200)]
+    y = [int(i % 2 == i // 2 % 2) for i in range(1200)]
+    assert _caught(texts, y, 900) > 0.95
+    assert _caught(texts, y, 900, pairs=False) < 0.6
+
+
+def test_many_rare_insults():
+    """Made-up insults, each in about ten toxic texts: more of them than any fixed number of terms would hold."""
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices([f"w{k}" for k in range(400)], k=20) + [f"insult{rng.randrange(400)}"] * (i % 4 == 0)) for i in range(18000)]
+    assert _caught(texts, [int(i % 4 == 0) for i in range(18000)], 16000) > 0.8
+
+
 def test_languages_of_mixed_texts():
     import numpy as np
 

@@ -1,10 +1,12 @@
 """Find passages of benchmark items in documents.
 
 An item is cut into windows of consecutive words, and a document is searched for whole
-windows.  A document that holds a window holds each of its words, so the window is looked
-up by its rarest one alone.  Where that word occurs, the window would have to begin so many
-words before.  Positions too near the document's bounds can't hold it; for the others the
-words themselves are compared.
+windows.  A document that holds a window holds each shingle of three neighbouring words in
+it.  One pass over the texts finds where any of the items' shingles occur.  Windows with a
+shingle that occurs nowhere are dropped, and each other one is looked up by its rarest
+shingle alone.  Where that occurs, the window would have to begin so many words before.
+Positions too near the document's bounds can't hold it; for the others the words themselves
+are compared.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Folded text has no capitals, so this word can only be the end that marks a text's length.
 END = "Z"
+SHINGLE = 3
 
 
 def folded(text: Column) -> Column:
@@ -35,17 +38,29 @@ def item_windows(items: DataFrame, width: int) -> DataFrame:
     return windows.groupBy("w").agg(F.collect_set("item_id").alias("items")).withColumn("window", F.monotonically_increasing_id())
 
 
-def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """``window, word, at``: each window's rarest word and its position there.
+def _shingles(rows: DataFrame, words: str, *kept: str) -> DataFrame:
+    """``at`` and the ``SHINGLE`` words from there on as ``run``, for each of the ``words``; the last ones have NULLs."""
+    shifted = (F.slice(words, k + 1, F.size(words)) for k in range(SHINGLE))
+    return rows.select(*kept, F.posexplode(F.arrays_zip(*shifted)).alias("at", "run"))
 
-    Rarity is how often the word stands between spaces in all documents; that differs a
-    little from its full count, which changes how much is compared and never what is found.
-    """
-    placed = windows.select("window", F.posexplode("w").alias("at", "word"))
-    spoken = docs.select(F.explode(F.split("text", " ")).alias("word"))
-    counts = spoken.join(placed.select("word").distinct(), "word").groupBy("word").count()
-    rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("word"), "word", "at")
-    return placed.join(counts, "word", "left").groupBy("window").agg(F.min(rarity).alias("r")).select("window", "r.word", "r.at")
+
+def _key(count: int) -> Column:
+    """A hash of the first ``count`` words of ``run``; missing words leave it as it is."""
+    return F.xxhash64(*(F.col("run")[str(k)] for k in range(count)))
+
+
+def window_shingles(windows: DataFrame) -> DataFrame:
+    """``window, length, at, key`` for each shingle of the windows; shorter windows are one shingle."""
+    runs = _shingles(windows.withColumn("length", F.size("w")), "w", "window", "length")
+    return runs.where(F.col("at") <= F.greatest(F.col("length") - SHINGLE, F.lit(0))).select("window", "length", "at", _key(SHINGLE).alias("key"))
+
+
+def rarest_shingles(shingles: DataFrame, met: DataFrame) -> DataFrame:
+    """``window, length, place, key``: the rarest shingle of each window whose shingles all occur, and its position."""
+    counts = met.groupBy("key").count()
+    rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "key", "at")
+    chosen = shingles.join(counts, "key", "left").groupBy("window", "length").agg(F.min(rarity).alias("r"))
+    return chosen.where("r.count > 0").select("window", "length", F.col("r.at").alias("place"), "r.key")
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 13) -> DataFrame:
@@ -58,22 +73,32 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 13) -> DataFr
     repeat an id are judged by themselves.  Other columns are ignored.
     """
     windows = stored(item_windows(items, width), "windows")
-    probes = stored(rarest_words(windows, docs), "probes")
-    by_word = probes.join(windows.select("window", F.size("w").alias("length")), "window").groupBy("word").agg(
-        F.collect_list(F.struct("window", "at", "length")).alias("windows"))
-    end = docs.sparkSession.range(1).select(F.lit(END).alias("word"), F.lit(None).cast(by_word.schema["windows"].dataType).alias("windows"))
-    wanted = stored(by_word.unionByName(end), "wanted")
+    shingles = stored(window_shingles(windows), "shingles")
+    lengths = sorted(r[0] for r in shingles.select(F.least("length", F.lit(SHINGLE))).distinct().collect())
 
     text = F.coalesce("text", F.lit(""))
     row = ["known", "id", "text_hash"]
     known, number = F.col("doc_id").isNotNull().alias("known"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id")
     keyed = docs.select(known, number, F.xxhash64("text").alias("text_hash"), text.alias("text"), text.rlike(rf"^(\z|{SEPARATORS})").cast("int").alias("skipped"))
-    words = keyed.select(*row, "skipped", F.posexplode(F.split(F.concat(folded(F.col("text")), F.lit(" " + END)), SEPARATORS)).alias("at", "word"))
-    met = stored(words.join(wanted, "word"), "met")
-    sizes = met.where(F.col("word") == END).select(*row, (F.col("at") - F.col("skipped")).cast("long").alias("n_words"))
-
-    possible = met.select(*row, "skipped", "at", F.explode("windows").alias("w")).select(*row, "skipped", "w.window", "w.length", (F.col("at") - F.col("w.at")).alias("start"))
-    possible = possible.join(sizes.distinct(), row).where("start >= skipped and start + length <= n_words + skipped").distinct()
+    words = keyed.select(*row, "skipped", F.split(F.concat(folded(F.col("text")), F.lit(" " + END)), SEPARATORS).alias("words"))
+    words = words.withColumn("end", F.size("words") - 1)
+    # The row of a text's end is kept for its length.  Its key is its own, so that no key has a row of every text.
+    last = F.col("at") == F.col("end")
+    own = F.xxhash64(*row, "end")
+    runs = _shingles(words, "words", *row, "skipped", "end")
+    if len(lengths) > 1:
+        keys = F.explode(F.when(last, F.array(own)).otherwise(F.array(*(_key(n) for n in lengths))))
+    else:
+        keys = F.when(last, own).otherwise(_key(*lengths or [SHINGLE]))
+    wanted = shingles.select("key", F.lit(True).alias("wanted")).distinct()
+    met = runs.select(*row, "skipped", "end", "at", keys.alias("key")).join(wanted, "key", "left").where(F.col("wanted") | last)
+    met = stored(met.drop("wanted"), "met")
+    sizes = met.where(last).select(*row, (F.col("end") - F.col("skipped")).cast("long").alias("n_words"))
+
+    met = met.where(~last)
+    probes = stored(rarest_shingles(shingles, met), "probes")
+    possible = met.join(probes, "key").withColumn("start", F.col("at") - F.col("place")).where("start >= skipped and start + length <= end")
+    possible = stored(possible.select(*row, "window", "length", "start").distinct(), "possible")
     texts = keyed.select(*row, "text").join(possible.select(*row).distinct(), row).groupBy(*row).agg(F.first("text").alias("text"))
     split = stored(texts.select(*row, F.split(folded(F.col("text")), SEPARATORS).alias("words")), "suspects")
     found = possible.join(split, row).join(windows.select("window", "w", "items"), "window")

@@ -17,7 +17,7 @@ paired.  That skips no link that could change a group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +78,39 @@ def _heads(docs: DataFrame, words: int, percent: int, spare: int) -> DataFrame:
     return stored(found.withColumn("row", F.monotonically_increasing_id()), "heads")
 
 
+def _bit_table(tokens: DataFrame, bits_each: int = 16, largest: int = 1 << 29) -> np.ndarray:
+    """A table of at most ``largest`` bits, in which the low bits of every token point at a set one."""
+    size = 1 << int(min(largest, max(64, tokens.count() * bits_each)) - 1).bit_length()
+    slots = tokens.selectExpr(f"token & {size - 1}L AS slot")
+    found = slots.groupBy(F.expr("shiftright(slot, 6)").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toArrow()
+    table = np.zeros(size // 64, np.uint64)
+    table[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return table
+
+
+def _perhaps_met(heads: DataFrame, met: DataFrame, least: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``set, token`` of the heads that may have at least ``least`` of the tokens ``met``.
+
+    Tokens are looked up in a small table of bits that every task has.  Some others point at the
+    same bits, so the tokens returned are all that are in ``met`` and a few more.
+    """
+    table = heads.sparkSession.sparkContext.broadcast(_bit_table(met))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = table.value
+        for batch in batches:
+            tokens = batch.column("prefix").flatten().to_numpy()
+            counts = batch.column("prefix").value_lengths().to_numpy()
+            slot = tokens.view(np.uint64) & np.uint64(len(bits) * 64 - 1)
+            hit = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+            row = np.repeat(np.arange(len(counts)), counts)
+            enough = np.bincount(row[hit], minlength=len(counts)) >= least(batch.column("n").to_numpy())
+            hit &= enough[row]
+            yield pa.RecordBatch.from_arrays([pa.array(batch.column("row").to_numpy()[row[hit]]), pa.array(tokens[hit])], names=["set", "token"])
+
+    return heads.select("row", "n", "prefix").mapInArrow(look_up, "set long, token long")
+
+
 def _shared(postings: DataFrame) -> DataFrame:
     """The ``set, token`` rows whose token other sets have too, with the number of sets as ``df``."""
     counts = postings.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
@@ -170,12 +203,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "sets",
     )
     # A token tells of a partner if different sets have it; copies of one set have the same checksums.
-    postings = heads.where("n > 0 and doc_id is not null").select(F.col("row").alias("set"), F.xxhash64("low", "high").alias("content"), F.explode("prefix").alias("token"))
+    usable = heads.where("n > 0 and doc_id is not null")
+    postings = usable.select(F.xxhash64("low", "high").alias("content"), F.explode("prefix").alias("token"))
     met = postings.groupBy("token").agg(F.min("content").alias("one"), F.max("content").alias("other")).where("one < other").select("token")
-    known = postings.select("set", "token").join(met, "token").groupBy("set").agg(F.count("*").alias("met"))
+    met = stored(met, "met")
     # A partner may be smaller, with a shorter prefix.
-    least = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / spare)
-    alive = known.join(distinct, "set").where(F.col("met") >= least)
+    least = lambda n: 1 + -(-n * percent // 100) // spare
+    known = _perhaps_met(usable, met, least).join(met, "token").groupBy("set").agg(F.count("*").alias("met"))
+    alive = known.join(distinct, "set").where(F.col("met") >= 1 + F.floor(F.ceil(F.col("n") * percent / 100) / spare))
     alive = stored(alive.select("set", "n", "from.doc_id", "from.text_hash"), "alive")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

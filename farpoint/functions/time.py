@@ -18,6 +18,11 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def utc_week(ts: Column | str) -> Column:
+    """The Monday at or before the UTC date of the instant."""
+    return F.next_day(F.date_sub(utc_day(ts), 7), "Mon")
+
+
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Fractional seconds from ``earlier`` to ``later``."""
     later = F.col(later) if isinstance(later, str) else later

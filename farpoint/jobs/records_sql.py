@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from farpoint.schema import DOUBLE_COLUMNS, INT_COLUMNS, RECORD_COLUMNS
+from farpoint.schema import DOUBLE_COLUMNS, INT_COLUMNS, NUMERIC_COLUMNS, RECORD_COLUMNS
 
 _REC = ", ".join(f'"{c}"' for c in RECORD_COLUMNS)
 
@@ -84,3 +84,47 @@ FROM conn_train GROUP BY 1
 DATASET_SIZE_SQL = """
 SELECT count(*) AS sampled, count(*) AS total FROM conn_train
 """
+
+_SPACE = r"\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+
+def _cleaned(c: str) -> str:
+    if c in INT_COLUMNS:
+        return f'CASE WHEN "{c}" >= 0 THEN "{c}" END AS "{c}"'
+    if c in DOUBLE_COLUMNS:
+        return f'CASE WHEN "{c}" BETWEEN 0 AND 1 THEN "{c}" END AS "{c}"'
+    case = "upper" if c == "flag" else "lower"
+    text = f"""regexp_replace({case}("{c}"), '^[{_SPACE}]+', '')"""
+    if c == "label":
+        text = f"regexp_replace({text}, '[.{_SPACE}]+$', '')"
+        return f"CASE WHEN length({text}) BETWEEN 1 AND 63 THEN {text} || '.' END AS label"
+    return f"""nullif(regexp_replace({text}, '[{_SPACE}]+$', ''), '') AS "{c}\""""
+
+
+_CLEANED = ", ".join(_cleaned(c) for c in RECORD_COLUMNS)
+CLEAN_CONNECTIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source, conn_id, {_CLEANED}, start_ts, recv_ts FROM (SELECT DISTINCT ON (conn_id) * FROM conn_{t})" for t in ("train", "test")
+)
+
+
+def _numbers(table: str) -> str:
+    return " UNION ALL ".join(f"SELECT week, '{c}' AS column_name, CAST(\"{c}\" AS DOUBLE) AS v FROM {table}" for c in NUMERIC_COLUMNS)
+
+
+WEEKLY_NUMERIC_DRIFT_SQL = f"""
+WITH tr AS (SELECT DISTINCT ON (conn_id) *, NULL AS week FROM conn_train),
+te AS (SELECT DISTINCT ON (conn_id) *, CAST(date_trunc('week', start_ts) AS DATE) AS week FROM conn_test),
+weeks AS (SELECT DISTINCT week FROM te),
+vals AS (
+  SELECT w.week, column_name, v, 1 AS a, 0 AS b FROM ({_numbers("tr")}) t, weeks w
+  UNION ALL SELECT week, column_name, v, 0, 1 FROM ({_numbers("te")})),
+known AS (SELECT week, column_name, v, sum(a) AS a, sum(b) AS b FROM vals WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY ALL),
+shares AS (
+  SELECT week, column_name, sum(a) OVER every AS n_train, sum(b) OVER every AS n_test, sum(a) OVER up_to AS a, sum(b) OVER up_to AS b
+  FROM known WINDOW every AS (PARTITION BY week, column_name), up_to AS (PARTITION BY week, column_name ORDER BY v)),
+drift AS (
+  SELECT week, column_name, max(n_train) AS n_train, max(n_test) AS n_test, max(abs(a / nullif(n_train, 0) - b / nullif(n_test, 0))) AS drift
+  FROM shares GROUP BY ALL)
+SELECT p.week AS week_start, p.column_name, CAST(coalesce(n_train, 0) AS BIGINT) AS n_train, CAST(coalesce(n_test, 0) AS BIGINT) AS n_test, drift
+FROM (SELECT DISTINCT week, column_name FROM vals WHERE b = 1) p LEFT JOIN drift d ON d.week = p.week AND d.column_name = p.column_name
+"""

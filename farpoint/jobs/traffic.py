@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farpoint.operators.traffic import window_features
+from farpoint.operators.traffic import bursts, window_features
 from farpoint.session import read_table
 
 TRAFFIC_WINDOW_FEATURES_SQL = """
@@ -22,7 +22,22 @@ WINDOW recent AS (PARTITION BY service ORDER BY start_ts RANGE BETWEEN INTERVAL
        same AS (PARTITION BY service ORDER BY place RANGE BETWEEN 99 PRECEDING AND CURRENT ROW)
 """
 
+TRAFFIC_BURSTS_SQL = """
+WITH one AS (SELECT DISTINCT conn_id, service, CAST(floor(epoch_us(start_ts) / 3600000000) AS BIGINT) AS h FROM conn_train),
+hourly AS (SELECT service, h, count(*) AS n_conn FROM one GROUP BY ALL),
+judged AS (
+  SELECT *, coalesce(max(n_conn) OVER (PARTITION BY service ORDER BY h RANGE BETWEEN 168 PRECEDING AND 1 PRECEDING), 0) AS threshold
+  FROM hourly)
+SELECT service, to_timestamp(h * 3600) AS hour_start, n_conn, threshold FROM judged
+WHERE n_conn > threshold AND h >= (SELECT min(h) FROM one) + 168
+"""
+
 
 def traffic_window_features(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and error rates of the last two seconds and the last 100 records for every training record."""
     return window_features(read_table(spark, folder, "conn_train"))
+
+
+def traffic_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a service had more connections than in any hour of the week before."""
+    return bursts(read_table(spark, folder, "conn_train"))

@@ -77,3 +77,18 @@ def window_features(connections: DataFrame, seconds: int = 2, last: int = 100) -
         (F.col("r.rej") / F.col("r.n")).alias("srv_rerror_rate"),
         F.col("host_count").cast("int").alias("host_count"), F.col("host_srv_count").cast("int").alias("host_srv_count"),
         (F.col("host_syn") / F.col("host_count")).alias("host_serror_rate"), (F.col("host_rej") / F.col("host_count")).alias("host_rerror_rate"))
+
+
+def bursts(connections: DataFrame, hours: int = 168) -> DataFrame:
+    """Hours (UTC) in which a service had more connections than in each of the ``hours`` before.
+
+    Takes ``conn_id, service, start_ts``; copies of a ``conn_id`` count once, and NULL is a
+    service of its own.  The first ``hours`` of the table only serve as a past.  Connections are
+    counted per service and hour before they are ordered.
+    """
+    hour = F.floor(F.unix_micros("start_ts") / 3_600_000_000)
+    first = connections.agg(F.min(hour)).scalar()
+    hourly = one_per_id(connections.select("conn_id", "service", "start_ts")).groupBy("service", hour.alias("hour")).agg(F.count("*").alias("n_conn"))
+    before = Window.partitionBy("service").orderBy("hour").rangeBetween(-hours, -1)
+    judged = hourly.withColumn("threshold", F.coalesce(F.max("n_conn").over(before), F.lit(0))).where(F.col("hour") >= first + hours)
+    return judged.where("n_conn > threshold").select("service", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "n_conn", "threshold")

@@ -1,4 +1,5 @@
 """Small operators and the scoring rules on a hand-computed case."""
+from farpoint.session import spread
 
 
 from pyspark.sql import functions as F
@@ -56,3 +57,8 @@ def test_column_helpers(spark):
     spec = FeatureSpec(numeric=("b", "a"), categorical=("protocol_type",))
     assert select_feature_columns(df, spec, keep=("label",)).columns == ["label", "b", "a", "protocol_type"]
     assert numeric_columns_of(df) == ("a", "b")
+
+
+def test_splits_hold_a_bounded_number_of_rows(spark):
+    assert spread(spark.range(0, 3_000_000, numPartitions=20)).rdd.getNumPartitions() == 30
+    assert spread(spark.range(0, 2_000_000, numPartitions=20)).rdd.getNumPartitions() == 20

@@ -62,3 +62,11 @@ def test_column_helpers(spark):
 def test_splits_hold_a_bounded_number_of_rows(spark):
     assert spread(spark.range(0, 3_000_000, numPartitions=20)).rdd.getNumPartitions() == 30
     assert spread(spark.range(0, 2_000_000, numPartitions=20)).rdd.getNumPartitions() == 20
+
+
+def test_distances_to_centres_run_on_batches(spark):
+    """A higher-order function per row and centre takes several times as long."""
+    df = spark.createDataFrame([(1, [3.0, 4.0]), (2, [10.0, 1.0])], "id int, x array<double>")
+    out = with_nearest(df, F.col("x"), [[0.0, 0.0], [10.0, 0.0]])
+    assert [(r.id, r.prediction, r.dist) for r in out.orderBy("id").collect()] == [(1, 0, 5.0), (2, 1, 1.0)]
+    assert "ArrowEvalPython" in out._jdf.queryExecution().executedPlan().toString()

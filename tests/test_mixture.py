@@ -4,7 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from farpoint.jobs import models as J
-from farpoint.operators.mixture import MixtureModel, fit_mixture
+from farpoint.operators.mixture import Batch, MixtureModel, fit_mixture
 from farpoint.plans import detection as D
 from farpoint.plans import recipes as R
 from farpoint.session import read_table
@@ -63,3 +63,18 @@ def test_saved_mixture_flags_the_same_rows(spark, sf001, scratch_dir):
     columns = ["conn_id", "prediction", F.round("dist", 6), "anomaly"]
     first, second = (sorted(d.score(test).select(*columns).collect()) for d in (detector, D.load_detector(spark, scratch_dir + "/saved")))
     assert first == second and first
+
+
+@pytest.mark.parametrize("indicators", [[0, 0, 1, 1, 1], [1, 1, 1, 1, 1], [0, 0, 0, 0, 0], [1, 0, 0, 1, 0]])
+def test_densities_with_shared_indicators_are_exact(indicators):
+    """Rows with equal indicators are kept once, and any choice of dimensions gives the plain formula's densities."""
+    rng = np.random.default_rng(2)
+    x = np.hstack([rng.normal(size=(500, 2)), np.eye(3)[rng.integers(0, 3, 500)]])
+    factors = rng.normal(size=(2, 5, 5))
+    model = MixtureModel(np.array([0.3, 0.7]), rng.normal(size=(2, 5)), factors @ factors.transpose(0, 2, 1) + np.eye(5))
+    chosen = np.array(indicators, dtype=bool)
+    rows = Batch.of(x, chosen)
+    assert len(rows.shared) == len(np.unique(x[:, chosen], axis=0)) if chosen.any() else len(rows.shared) == 1
+    expected = [np.log(w) - (np.linalg.slogdet(2 * np.pi * c)[1] + np.einsum("ni,ij,nj->n", x - m, np.linalg.inv(c), x - m)) / 2
+                for w, m, c in zip(model.weights, model.means, model.covariances)]
+    assert np.allclose(model.batch_densities(chosen)(rows), np.transpose(expected)) and np.allclose(model.log_densities()(x), np.transpose(expected))

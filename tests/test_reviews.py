@@ -111,3 +111,14 @@ def test_published_detector_flags_what_was_counted(spark, sf001, scratch_dir):
     assert len(best) == 1 and best[0].f1 == max(r.f1 for r in rows)
     test = one_per_id(read_table(spark, sf001, "conn_test")).where("label is not null")
     assert J.published_detector(spark, scratch_dir + "/p").score(test).where("anomaly = 1").count() == best[0].n_flagged
+
+
+def test_a_stored_week_is_read_alone(spark, sf001, scratch_dir):
+    """Fitting on one week neither drops copies again nor reads the other weeks."""
+    records = one_per_id(read_table(spark, sf001, "conn_train"))
+    stored = J.stored_by_week(records, scratch_dir + "/weeks")
+    week = stored.agg(F.min("week_start")).first()[0]
+    own = stored.where(F.col("week_start") == F.lit(week))
+    plan = own._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "PartitionFilters: [isnotnull(week_start" in plan
+    assert 0 < own.count() < stored.count() == records.count()

@@ -25,6 +25,11 @@ def fitted(spark, sf001):
     feats.release()
 
 
+def test_rows_are_dealt_out_before_vectors_are_made(fitted):
+    plan = plan_of(fitted[0].rows)  # the last step comes first
+    assert plan.index("UDF(") < plan.index("RoundRobinPartitioning")
+
+
 def test_profile_is_one_aggregation_with_broadcast_centres(fitted):
     feats, rec = fitted
     plan = plan_of(R.fit(feats, rec, 4).profile())

@@ -23,6 +23,7 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Folded text has no capitals, so this word can only be the end that marks a text's length.
 END = "Z"
 SHINGLE = 3
+SLOTS = 1 << 21
 
 
 def folded(text: Column) -> Column:
@@ -63,6 +64,16 @@ def rarest_shingles(shingles: DataFrame, met: DataFrame) -> DataFrame:
     return chosen.where("r.count > 0").select("window", "length", F.col("r.at").alias("place"), "r.key")
 
 
+def perhaps_among(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``texts`` whose ``text_hash`` is among the ``chosen``, and a few others.
+
+    Hashes are compared by one of ``SLOTS`` remainders.  So the table that every task gets stays
+    small, and a join that follows needs to shuffle few texts.
+    """
+    slot = F.col("text_hash").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")
+    return texts.withColumn("slot", slot).join(F.broadcast(chosen.select(slot).distinct()), "slot", "left_semi").drop("slot")
+
+
 def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 13) -> DataFrame:
     """How many words of each ``doc_id, text`` row lie in windows of the ``item_id, text`` rows.
 
@@ -99,7 +110,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 13) -> DataFr
     probes = stored(rarest_shingles(shingles, met), "probes")
     possible = met.join(probes, "key").withColumn("start", F.col("at") - F.col("place")).where("start >= skipped and start + length <= end")
     possible = stored(possible.select(*row, "window", "length", "start").distinct(), "possible")
-    texts = keyed.select(*row, "text").join(possible.select(*row).distinct(), row).groupBy(*row).agg(F.first("text").alias("text"))
+    texts = perhaps_among(keyed.select(*row, "text"), possible).join(possible.select(*row).distinct(), row).groupBy(*row).agg(F.first("text").alias("text"))
     split = stored(texts.select(*row, F.split(folded(F.col("text")), SEPARATORS).alias("words")), "suspects")
     found = possible.join(split, row).join(windows.select("window", "w", "items"), "window")
     found = stored(found.where(F.slice("words", F.col("start") + 1, F.col("length")) == F.col("w")).select(*row, "start", "length", "items"), "found")

@@ -79,6 +79,13 @@ def test_benchmark_hits_match_plain_search(spark, docs):
     assert sorted((str(r[0]), *r[1:]) for r in got.collect()) == sorted(expected)
 
 
+def test_few_texts_are_left_to_join(spark):
+    texts = spark.range(20_000).select("id", F.xxhash64("id").alias("text_hash"))
+    chosen = texts.where("id % 1000 = 0")
+    left = {r.id for r in decontamination.perhaps_among(texts, chosen.unionByName(chosen)).collect()}
+    assert left >= set(range(0, 20_000, 1000)) and len(left) < 30
+
+
 def test_text_statistics_match_plain_counts(docs):
     expected = []
     for doc_id, text, *_ in ROWS:

@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from farpoint.llm.common import slices
 from farpoint.llm.hashing import hash_spans, utf8, word_spans
 
 REMEMBERED_WORDS = 4_000_000
+PART_BYTES = 1 << 20  # encoding takes some thirty times the memory of the text
 # An ASCII letter followed by one of these always ends a token.
 ENDINGS = np.isin(np.arange(256), np.frombuffer(b".,!;:$%&#*", np.uint8))
 LETTERS = np.isin(np.arange(256) | 32, np.arange(97, 123)) & (np.arange(256) < 128)
@@ -85,6 +87,12 @@ class WordEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and where each text begins, with the end as last entry."""
+        parts = slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text", PART_BYTES)
+        found = [self._encode_part(part.column("text")) for part in parts]
+        lengths = [np.diff(bounds) for _, bounds in found]
+        return np.concatenate([self.ids[:0], *(ids for ids, _ in found)]), np.cumsum(np.concatenate([np.zeros(1, np.int64), *lengths]))
+
+    def _encode_part(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = utf8(texts)
         begins, ends = self._pieces(data, bounds)
         raw = data.tobytes()

@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 import textwrap
+import tracemalloc
 import zlib
 
 import pyarrow as pa
@@ -132,6 +133,17 @@ def test_word_encoder_equals_whole_texts():
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [_ids(t, 0)[:-1] for t in texts]
 
 
+def test_encoding_takes_little_memory_for_many_texts():
+    encode = WordEncoder(tokenizer_file())
+    texts = pa.array([" ".join(f"word{i * j % 997}" for j in range(1000)) for i in range(1000)])
+    tracemalloc.start()
+    try:
+        encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_token_pages_round_trip(docs):
     start, expected = 0, []
     for doc_id, text in sorted(((r[0], r[1]) for r in ROWS), key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, (r[1] or "").encode())):
